@@ -133,7 +133,7 @@ def catalog_report(spark: SparkSession, db: str) -> DataFrame:
             continue
         qualified = f"{db}.{t.name}"
         fmt = table_format(spark, qualified)
-        for pos, c in enumerate(spark.catalog.listColumns(t.name, db), start=1):
+        for pos, c in enumerate(spark.catalog.listColumns(qualified), start=1):
             rows.append((t.name.lower(), c.name.lower(), pos, c.dataType.lower(), bool(c.isPartition), fmt))
     schema = ("table_name string, column_name string, position int, data_type string, "
               "is_partition boolean, format string")
