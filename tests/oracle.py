@@ -25,7 +25,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -57,8 +57,26 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm_value(x) for x in r) for r in rel.fetchall()]
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _split(v):
+    """(exact part, float part) of a value, recursively for nested tuples."""
+    if isinstance(v, float):
+        return ("<f>",), (v,)
+    if isinstance(v, tuple):
+        exact, floats = [], []
+        for x in v:
+            e, f = _split(x)
+            exact.append(e)
+            floats.extend(f)
+        return tuple(exact), tuple(floats)
+    return v, ()
+
+
+def _sort_key(x):
+    return tuple((y is None, str(type(y)), y if y is not None else 0) for y in x)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6) for x, y in zip(a, b))
 
 
 def assert_same(df, con, sql: str) -> None:
@@ -66,7 +84,14 @@ def assert_same(df, con, sql: str) -> None:
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = rows_of_spark(df)
     assert len(got) == len(expected), (len(got), len(expected))
-    got.sort(key=_key)
-    expected.sort(key=_key)
-    for g, e in zip(got, expected):
-        assert g == e, (g, e)
+    groups: dict = {}
+    for side, rows in ((0, got), (1, expected)):
+        for row in rows:
+            exact, floats = _split(tuple(row))
+            groups.setdefault(repr(exact), ([], []))[side].append(floats)
+    for exact, (g, e) in groups.items():
+        assert len(g) == len(e), (exact, len(g), len(e))
+        g.sort()
+        e.sort()
+        for a, b in zip(g, e):
+            assert _close(a, b), (exact, a, b)
