@@ -24,3 +24,10 @@ def keyed_uniform(seed: int, key: Column | str) -> Column:
 def random_int(seed: int, key: Column | str, upper: int) -> Column:
     """Reproducible integer in [0, upper), floor(u * upper)."""
     return F.floor(keyed_uniform(seed, key) * F.lit(upper)).cast("int")
+
+
+def keyed_uniform_value(seed: int, key: object) -> float:
+    """The same draw computed in Python, for proposing search parameters."""
+    import hashlib
+    digest = hashlib.md5(f"{seed}:{key}".encode()).hexdigest()
+    return int(digest[:8], 16) / _TWO_TO_32
