@@ -97,3 +97,16 @@ def assign_folds(df: DataFrame, k: int, order: Sequence[Column | str], name: str
     n = df.count()
     ranked = with_position(df, order, "_pos")
     return ranked.withColumn(name, fold_of_position(F.col("_pos"), n, k)).drop("_pos")
+
+
+def inner_fold_of_position(position: Column, n: int, outer_k: int, outer: int, inner_k: int) -> Column:
+    """Inner fold (contiguous, in the same order) of a row inside the training
+    set of outer fold ``outer``; NULL for rows of that outer fold. Outer folds
+    are contiguous, so the inner position is the global one shifted past them."""
+    q, r = divmod(n, outer_k)
+    start = outer * q + min(outer, r)
+    size = q + (1 if outer < r else 0)
+    pos0 = position - F.lit(1)
+    in_outer = (pos0 >= F.lit(start)) & (pos0 < F.lit(start + size))
+    inner_pos = F.when(pos0 < F.lit(start), position).otherwise(position - F.lit(size))
+    return F.when(~in_outer, fold_of_position(inner_pos, n - size, inner_k))
