@@ -369,3 +369,18 @@ def refit_and_report_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(lam, mean, std, slope, intercept, linear.r2_score(test, slope, intercept))]
     return spark.createDataFrame(rows, "best_lambda double, cv_mean_r2 double, cv_std_r2 double, "
                                        "slope double, intercept double, test_r2 double")
+
+
+def save_external_housing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Housing saved as an external table at a chosen path, dropped, and
+    recreated over the same files: the rows survive the drop."""
+    from tessera.session import fresh_database, fresh_path
+    from tessera.sources import catalog
+    db = fresh_database(spark, "external")
+    name, path = f"{db}.housing", fresh_path(spark, "housing-external")
+    catalog.save_external(housing(spark, data_dir), name, path, fmt="parquet")
+    spark.sql(f"DROP TABLE {name}")
+    return catalog.attach_external(spark, name, path, fmt="parquet")
+
+
+SAVE_EXTERNAL_HOUSING_SQL = "SELECT * FROM housing"
