@@ -66,3 +66,15 @@ def join_partitioned_days(rows: DataFrame, rows_table: str, daily_table: str, st
     left = spark.table(rows_table).where(window)
     right = spark.table(daily_table).where(window)
     return left.join(right, day, "inner").select("reading_id", day, value, "day_rows", "day_mean")
+
+
+def cluster_by(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
+    """SQL ``CLUSTER BY``: hash-partition into ``n`` partitions on ``keys`` and
+    sort each partition by them."""
+    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+
+
+def join_clustered(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Sort-merge join of two inputs already clustered the same way on ``on``;
+    the planner reuses their partitioning, so the join adds no exchange."""
+    return left.join(right.hint("merge"), on=list(on), how=how)

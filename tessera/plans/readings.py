@@ -266,6 +266,21 @@ FROM readings
 """
 
 
+def join_clustered_readings(spark: SparkSession, data_dir: str, partitions: int = 10) -> DataFrame:
+    """Readings clustered by series_id (as a CLUSTER BY view) joined to per-series
+    statistics computed from that same clustering: one shuffle in total, since
+    both the aggregate and the sort-merge join reuse the partitioning."""
+    r = _readings(spark, data_dir).select("reading_id", "series_id", "ts")
+    clustered = joins.cluster_by(r, partitions, ["series_id"])
+    stats = clustered.groupBy("series_id").agg(F.count(F.lit(1)).alias("series_rows"),
+                                               F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    joined = joins.join_clustered(clustered, stats, ["series_id"])
+    return joined.select("reading_id", "series_id", "ts", "series_rows", "first_ts", "last_ts")
+
+
+JOIN_CLUSTERED_READINGS_SQL = JOIN_BUCKETED_READINGS_SQL
+
+
 def join_partitioned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """April readings joined to daily summaries; both tables are partitioned by
     day, so only April directories are read on either side."""
@@ -314,10 +329,15 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_into(raw: DataFrame, name: str, buckets: int = 10) -> DataFrame:
     """Drop repeated deliveries, clean values, and overwrite ``name`` as a
-    managed zlib ORC table in ``buckets`` buckets on series_id sorted by ts."""
-    clean = clean_readings(raw.dropDuplicates(["reading_id"]))
-    return catalog.save_bucketed(clean, name, buckets, ["series_id"], ["ts"],
-                                 fmt="orc", compression="zlib", mode="overwrite")
+    managed zlib ORC table in ``buckets`` buckets on series_id sorted by ts.
+
+    Copies of a reading are identical, so they share series_id: after the one
+    shuffle into buckets, deduplicating on (series_id, reading_id) needs no
+    second exchange.
+    """
+    bucketed = raw.repartition(buckets, "series_id").dropDuplicates(["series_id", "reading_id"])
+    return catalog.save_bucketed(clean_readings(bucketed), name, buckets, ["series_id"], ["ts"],
+                                 fmt="orc", compression="zlib", mode="overwrite", partitioned=True)
 
 
 INGEST_READINGS_SQL = """

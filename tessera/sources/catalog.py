@@ -62,14 +62,16 @@ def save_partitioned(df: DataFrame, name: str, by: Sequence[str], sort_by: Seque
 
 
 def save_bucketed(df: DataFrame, name: str, n: int, by: Sequence[str], sort_by: Sequence[str] = (),
-                  fmt: str = "orc", compression: str | None = "zlib", mode: str = "overwrite") -> DataFrame:
+                  fmt: str = "orc", compression: str | None = "zlib", mode: str = "overwrite",
+                  partitioned: bool = False) -> DataFrame:
     """``n`` hash buckets on ``by``, rows sorted by ``sort_by`` inside each bucket.
 
-    The rows are first hash-partitioned the same way the buckets are, so each
-    task writes exactly one sorted file per bucket; joins and aggregations on
-    ``by`` over this table then need no exchange.
+    The rows are first hash-partitioned the same way the buckets are (unless the
+    caller already did, ``partitioned=True``), so each task writes exactly one
+    sorted file per bucket; joins and aggregations on ``by`` over this table
+    then need no exchange.
     """
-    laid = df.repartition(n, *by)
+    laid = df if partitioned else df.repartition(n, *by)
     writer = laid.write.format(fmt).mode(mode).bucketBy(n, by[0], *by[1:])
     if sort_by:
         writer = writer.sortBy(sort_by[0], *sort_by[1:])

@@ -107,3 +107,13 @@ def test_svr_beats_line_on_curve(spark):
     assert r2 > 0.9 and r2 > line_r2
     W2, b2, th2 = svr.fit_many(train, "x", "y", [(10.0, 0.1)], gamma=1.0, d_in=1, components=128)
     assert np.allclose(th, th2)
+
+
+def test_out_of_fold_predictions_cover_every_row(planted):
+    from tessera.operators.ranking import assign_folds
+    folded = assign_folds(planted, 3, ["id"])
+    pipe = models.prepared(models.boosted(rounds=5, max_depth=2, label="target"), FEATS)
+    preds = tuning.cross_val_predict(pipe, folded, "fold", 3)
+    assert preds.count() == planted.count() and preds.select("id").distinct().count() == planted.count()
+    report = tuning.cross_val_report(pipe, folded, "fold", 3, "target")
+    assert [r[0] for r in report] == [0, 1, 2] and all(r[1] >= r[2] - 0.2 for r in report)

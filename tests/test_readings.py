@@ -27,6 +27,7 @@ CASES = [
     (R.save_readings_partitioned, R.SAVE_READINGS_PARTITIONED_SQL),
     (R.join_bucketed_readings, R.JOIN_BUCKETED_READINGS_SQL),
     (R.join_partitioned_readings, R.JOIN_PARTITIONED_READINGS_SQL),
+    (R.join_clustered_readings, R.JOIN_CLUSTERED_READINGS_SQL),
     (R.join_series_summary_strategies, R.JOIN_SERIES_SUMMARY_STRATEGIES_SQL),
     (R.ingest_readings, R.INGEST_READINGS_SQL),
 ]
@@ -78,3 +79,8 @@ def test_partitioned_join_prunes(spark, sf001):
     df = R.join_partitioned_readings(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2026-04-01" in plan
+
+
+def test_clustered_join_shuffles_once(spark, sf001):
+    plan = R.join_clustered_readings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
