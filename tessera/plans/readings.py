@@ -268,8 +268,9 @@ FROM readings
 
 def join_clustered_readings(spark: SparkSession, data_dir: str, partitions: int = 10) -> DataFrame:
     """Readings clustered by series_id (as a CLUSTER BY view) joined to per-series
-    statistics computed from that same clustering: one shuffle in total, since
-    both the aggregate and the sort-merge join reuse the partitioning."""
+    statistics computed from that same clustering: each side is shuffled once by
+    the clustering, and neither the aggregate nor the sort-merge join adds an
+    exchange of its own."""
     r = _readings(spark, data_dir).select("reading_id", "series_id", "ts")
     clustered = joins.cluster_by(r, partitions, ["series_id"])
     stats = clustered.groupBy("series_id").agg(F.count(F.lit(1)).alias("series_rows"),

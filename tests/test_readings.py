@@ -81,6 +81,7 @@ def test_partitioned_join_prunes(spark, sf001):
     assert "PartitionFilters" in plan and "2026-04-01" in plan
 
 
-def test_clustered_join_shuffles_once(spark, sf001):
+def test_clustered_join_adds_no_exchange(spark, sf001):
     plan = R.join_clustered_readings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 2 and all("REPARTITION_BY_NUM" in line for line in exchanges)
