@@ -147,6 +147,28 @@ FROM readings WHERE ts IS NOT NULL ORDER BY ts DESC, reading_id DESC LIMIT 100
 """
 
 
+def late_arrivals(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
+    """Per series: distinct timed readings, how many arrived more than ``hours``
+    after their ts, and the longest delay in hours - the input for choosing a
+    streaming watermark. Copies are counted once (the first aggregate keys on
+    (series_id, reading_id) and combines map-side)."""
+    r = _readings(spark, data_dir).where(F.col("ts").isNotNull())
+    delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(3_600_000_000.0)
+    per_reading = r.groupBy("series_id", "reading_id").agg(F.max(delay).alias("delay_h"))
+    return per_reading.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("delay_h") > F.lit(hours), 1)).alias("late"),
+        F.max("delay_h").alias("max_delay_hours"))
+
+
+LATE_ARRIVALS_SQL = """
+SELECT series_id, count(*) AS readings, count(*) FILTER (WHERE delay_h > 1.0) AS late, max(delay_h) AS max_delay_hours
+FROM (SELECT series_id, reading_id, max((epoch_us(received_at) - epoch_us(ts)) / 3600000000e0) AS delay_h
+      FROM readings WHERE ts IS NOT NULL GROUP BY series_id, reading_id) r
+GROUP BY series_id
+"""
+
+
 # -- samples ---------------------------------------------------------------------------
 
 def sample_readings_fraction(spark: SparkSession, data_dir: str) -> DataFrame:

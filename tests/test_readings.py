@@ -17,6 +17,7 @@ CASES = [
     (R.series_row_counts, R.SERIES_ROW_COUNTS_SQL),
     (R.series_value_presence, R.SERIES_VALUE_PRESENCE_SQL),
     (R.last_readings, R.LAST_READINGS_SQL),
+    (R.late_arrivals, R.LATE_ARRIVALS_SQL),
     (R.sample_readings_fraction, R.SAMPLE_READINGS_FRACTION_SQL),
     (R.readings_complement, R.READINGS_COMPLEMENT_SQL),
     (R.cluster_readings_by_series, R.CLUSTER_READINGS_BY_SERIES_SQL),
