@@ -21,6 +21,14 @@ def keyed_uniform(seed: int, key: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(_TWO_TO_32)
 
 
+def keyed_hash(seed: int, key: Column | str) -> Column:
+    """The 32-bit integer behind :func:`keyed_uniform` (u = hash / 2^32), for exact
+    range arithmetic."""
+    key = F.col(key) if isinstance(key, str) else key
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def random_int(seed: int, key: Column | str, upper: int) -> Column:
     """Reproducible integer in [0, upper), floor(u * upper)."""
     return F.floor(keyed_uniform(seed, key) * F.lit(upper)).cast("int")

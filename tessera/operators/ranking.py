@@ -1,10 +1,14 @@
 """Exact positions, exact-size splits and contiguous folds without a single-task window.
 
-An unpartitioned ``row_number()`` sends every row to one task. Here the rows are
-range-partitioned and sorted by Spark, checkpointed to the shared folder (so the
-two passes below see identical partitions even after an executor is lost), each
-partition's size is counted, and the running offsets - one number per partition,
-a bound fixed by the partition count rather than the data - are broadcast back.
+An unpartitioned ``row_number()`` sends every row to one task. For positions in
+an arbitrary order, the rows are range-partitioned and sorted by Spark,
+checkpointed to the shared folder (so the two passes below see identical
+partitions even after an executor is lost), each partition's size is counted,
+and the running offsets - one number per partition, a bound fixed by the
+partition count rather than the data - are broadcast back.
+
+Exact-size draws need no order at all: the k-th smallest keyed hash is found by
+counting rows per hash range, and rows are flagged by comparing with it.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import keyed_uniform
+from tessera.functions.keyed import keyed_hash
 from tessera.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -53,17 +57,56 @@ def round_share(share: float, n: int) -> int:
     return round(Fraction(str(share)) * n)
 
 
-def draw_head(df: DataFrame, k: int, key: str, seed: int, name: str) -> DataFrame:
-    """Flag the ``k`` rows first in order of (u, key), u keyed on ``seed``."""
-    ranked = with_position(df.withColumn("_u", keyed_uniform(seed, key)), ["_u", key], "_pos")
-    return ranked.withColumn(name, F.col("_pos") <= F.lit(k)).drop("_u", "_pos")
+HASH_SPACE = 1 << 32
+RANGE_BUCKETS = 4096
+FINAL_ROWS = 100_000
+
+
+def kth_by_hash(df: DataFrame, k: int, hash_col: str, key: str) -> tuple[int, object]:
+    """The (hash, key) of the k-th row (1-based) in order of (hash, key).
+
+    The hash is uniform, so the range holding the k-th row is narrowed by
+    counting rows per sub-range (one aggregate pass, at most RANGE_BUCKETS rows
+    to the driver, no shuffle of the rows themselves) until it holds few rows;
+    only those are ordered. Integer ranges keep bucket edges exact.
+    """
+    lo, hi, need = 0, HASH_SPACE, k
+    h = F.col(hash_col)
+    while True:
+        inside = df.where((h >= F.lit(lo)) & (h < F.lit(hi)))
+        width = -(-(hi - lo) // RANGE_BUCKETS)
+        counts = sorted((r["b"], r["n"]) for r in inside.groupBy(
+            F.floor((h - F.lit(lo)) / F.lit(width)).alias("b")).agg(F.count(F.lit(1)).alias("n")).collect())
+        for b, n in counts:
+            if need <= n:
+                break
+            need -= n
+        lo, hi = lo + b * width, min(hi, lo + (b + 1) * width)
+        if n <= FINAL_ROWS or width == 1:
+            break
+    row = (df.where((h >= F.lit(lo)) & (h < F.lit(hi))).select(hash_col, key)
+           .orderBy(hash_col, key).offset(need - 1).limit(1).first())
+    return row[0], row[1]
+
+
+def draw_head(df: DataFrame, k: int, key: str, seed: int, name: str, n: int | None = None) -> DataFrame:
+    """Flag the ``k`` rows first in order of (u, key), u keyed on ``seed``:
+    every row at or before the k-th (hash, key) pair."""
+    n = df.count() if n is None else n
+    if k <= 0 or k >= n:
+        return df.withColumn(name, F.lit(k > 0))
+    staged = df.withColumn("_h", keyed_hash(seed, key))
+    h_k, key_k = kth_by_hash(staged, k, "_h", key)
+    h = F.col("_h")
+    head = (h < F.lit(h_k)) | ((h == F.lit(h_k)) & (F.col(key) <= F.lit(key_k)))
+    return staged.withColumn(name, head).drop("_h")
 
 
 def split_by_draw(df: DataFrame, share: float, key: str, seed: int, name: str = "split",
                   first: str = "test", rest: str = "train") -> DataFrame:
     """Label the first ceil(share * n) rows in order of (u, key) ``first``, the rest ``rest``."""
-    k = ceil_share(share, df.count())
-    flagged = draw_head(df, k, key, seed, "_head")
+    n = df.count()
+    flagged = draw_head(df, ceil_share(share, n), key, seed, "_head", n)
     return flagged.withColumn(name, F.when(F.col("_head"), F.lit(first)).otherwise(F.lit(rest))).drop("_head")
 
 
@@ -80,7 +123,8 @@ def split_three_way(df: DataFrame, test_share: float, val_share: float, key: str
 
 def sample_exact(df: DataFrame, frac: float, key: str, seed: int, name: str = "in_sample") -> DataFrame:
     """Flag an exact-size sample: round-half-even(frac n) rows first by (u, key)."""
-    return draw_head(df, round_share(frac, df.count()), key, seed, name)
+    n = df.count()
+    return draw_head(df, round_share(frac, n), key, seed, name, n)
 
 
 def fold_of_position(position: Column, n: int, k: int) -> Column:

@@ -84,3 +84,16 @@ def test_nested_ridge_shape(spark, sf001):
 def test_refit_ridge(spark, sf001):
     r = H.refit_and_report_ridge(spark, sf001).first()
     assert r.best_lambda in H.LAMBDA_GRID and r.cv_std_r2 >= 0
+
+
+def test_hash_range_selection_matches_sorting(spark, monkeypatch):
+    from tessera.functions.keyed import keyed_hash
+    from tessera.operators import ranking
+    monkeypatch.setattr(ranking, "RANGE_BUCKETS", 4)
+    monkeypatch.setattr(ranking, "FINAL_ROWS", 3)
+    df = spark.range(0, 997).withColumnRenamed("id", "k").withColumn("_h", keyed_hash(9, "k"))
+    ordered = sorted((r._h, r.k) for r in df.collect())
+    for k in (1, 2, 500, 996, 997):
+        assert ranking.kth_by_hash(df, k, "_h", "k") == ordered[k - 1]
+    flagged = ranking.draw_head(spark.range(0, 997).withColumnRenamed("id", "k"), 123, "k", 9, "head")
+    assert flagged.where("head").count() == 123
