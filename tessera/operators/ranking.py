@@ -136,9 +136,73 @@ def fold_of_position(position: Column, n: int, k: int) -> Column:
     return F.when(pos0 < F.lit(big), F.floor(pos0 / F.lit(q + 1))).otherwise(F.floor(small)).cast("int")
 
 
-def assign_folds(df: DataFrame, k: int, order: Sequence[Column | str], name: str = "fold") -> DataFrame:
-    """Contiguous, unshuffled folds in ``order``."""
+def values_at_positions(df: DataFrame, col: str, positions: Sequence[int]) -> dict[int, int]:
+    """Values of an integer column at the given 1-based positions of its sorted
+    order, all found together: each pass counts rows per sub-range of every
+    still-open range (at most RANGE_BUCKETS rows per range reach the driver),
+    and ranges shrink until few rows remain, which are then ordered."""
+    c = F.col(col)
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    open_ = {p: (lo, hi + 1, p) for p in positions}
+    found: dict[int, int] = {}
+    while open_:
+        ranges = sorted({(a, b) for a, b, _ in open_.values()})
+        widths = {r: -(-(r[1] - r[0]) // RANGE_BUCKETS) for r in ranges}
+        rid = None
+        for i, (a, b) in enumerate(ranges):
+            test = (c >= F.lit(a)) & (c < F.lit(b))
+            rid = F.when(test, F.lit(i)) if rid is None else rid.when(test, F.lit(i))
+        bucket = None
+        for i, (a, b) in enumerate(ranges):
+            expr = F.floor((c - F.lit(a)) / F.lit(widths[(a, b)]))
+            bucket = F.when(F.col("_r") == i, expr) if bucket is None else bucket.when(F.col("_r") == i, expr)
+        counted = (df.select(rid.alias("_r"), c).where(F.col("_r").isNotNull()).withColumn("_b", bucket)
+                   .groupBy("_r", "_b").agg(F.count(F.lit(1)).alias("n")).collect())
+        hist: dict[int, list[tuple[int, int]]] = {}
+        for row in counted:
+            hist.setdefault(row["_r"], []).append((row["_b"], row["n"]))
+        for p, (a, b, need) in list(open_.items()):
+            i = ranges.index((a, b))
+            w = widths[(a, b)]
+            for bk, n in sorted(hist.get(i, [])):
+                if need <= n:
+                    break
+                need -= n
+            na, nb = a + bk * w, min(b, a + (bk + 1) * w)
+            if n <= FINAL_ROWS or w == 1:
+                row = (df.where((c >= F.lit(na)) & (c < F.lit(nb))).select(col).orderBy(col)
+                       .offset(need - 1).limit(1).first())
+                found[p] = row[0]
+                del open_[p]
+            else:
+                open_[p] = (na, nb, need)
+    return found
+
+
+def fold_starts(n: int, k: int) -> list[int]:
+    """1-based first position of folds 1..k-1 (the first n mod k folds one larger)."""
+    q, r = divmod(n, k)
+    return [f * q + min(f, r) + 1 for f in range(1, k)]
+
+
+def assign_folds(df: DataFrame, k: int, order: Sequence[Column | str], name: str = "fold",
+                 unique_key: bool = True) -> DataFrame:
+    """Contiguous, unshuffled folds in ``order``.
+
+    For a single unique integer key the k-1 boundary keys are selected by range
+    counting and each row's fold is a comparison with them - no sort of the rows.
+    Other orders fall back to exact positions.
+    """
     n = df.count()
+    single = len(order) == 1 and isinstance(order[0], str)
+    if unique_key and single and dict(df.dtypes).get(order[0]) in ("bigint", "int", "smallint", "tinyint") and n >= k:
+        col = order[0]
+        starts = fold_starts(n, k)
+        bounds = values_at_positions(df, col, starts)
+        fold = F.lit(0)
+        for p in starts:
+            fold = fold + (F.col(col) >= F.lit(bounds[p])).cast("int")
+        return df.withColumn(name, fold.cast("int"))
     ranked = with_position(df, order, "_pos")
     return ranked.withColumn(name, fold_of_position(F.col("_pos"), n, k)).drop("_pos")
 

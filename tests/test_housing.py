@@ -97,3 +97,17 @@ def test_hash_range_selection_matches_sorting(spark, monkeypatch):
         assert ranking.kth_by_hash(df, k, "_h", "k") == ordered[k - 1]
     flagged = ranking.draw_head(spark.range(0, 997).withColumnRenamed("id", "k"), 123, "k", 9, "head")
     assert flagged.where("head").count() == 123
+
+
+def test_boundary_folds_match_positions(spark, monkeypatch):
+    from tessera.operators import ranking
+    monkeypatch.setattr(ranking, "RANGE_BUCKETS", 3)
+    monkeypatch.setattr(ranking, "FINAL_ROWS", 2)
+    ids = [i * i % 1009 + 7 * i for i in range(1, 212)]
+    df = spark.createDataFrame([(x,) for x in sorted(set(ids))], "k long")
+    n = df.count()
+    fast = {r.k: r.fold for r in ranking.assign_folds(df, 5, ["k"]).collect()}
+    slow = {r.k: r.fold for r in ranking.assign_folds(df, 5, ["k"], unique_key=False).collect()}
+    assert fast == slow
+    sizes = [list(fast.values()).count(f) for f in range(5)]
+    assert sizes == [n // 5 + (1 if f < n % 5 else 0) for f in range(5)]
