@@ -218,3 +218,28 @@ def inner_fold_of_position(position: Column, n: int, outer_k: int, outer: int, i
     in_outer = (pos0 >= F.lit(start)) & (pos0 < F.lit(start + size))
     inner_pos = F.when(pos0 < F.lit(start), position).otherwise(position - F.lit(size))
     return F.when(~in_outer, fold_of_position(inner_pos, n - size, inner_k))
+
+
+def fold_by_bounds(col: str, bounds: Sequence) -> Column:
+    """Fold number of a key given the first key of each later fold."""
+    fold = F.lit(0)
+    for b in bounds:
+        fold = fold + (F.col(col) >= F.lit(b)).cast("int")
+    return fold.cast("int")
+
+
+def nested_bounds(df: DataFrame, col: str, outer_k: int, inner_k: int) -> tuple[list, dict[int, list]]:
+    """Boundary keys of contiguous outer folds and, inside each outer training
+    set, of contiguous inner folds - all global order statistics of the unique
+    integer key ``col``, selected together in one range-counting search."""
+    n = df.count()
+    outer_starts = fold_starts(n, outer_k)
+    q, r = divmod(n, outer_k)
+    wanted = set(outer_starts)
+    inner_global: dict[int, list[int]] = {}
+    for o in range(outer_k):
+        start0, size = o * q + min(o, r), q + (1 if o < r else 0)
+        inner_global[o] = [j if j <= start0 else j + size for j in fold_starts(n - size, inner_k)]
+        wanted.update(inner_global[o])
+    values = values_at_positions(df, col, sorted(wanted))
+    return [values[p] for p in outer_starts], {o: [values[p] for p in ps] for o, ps in inner_global.items()}

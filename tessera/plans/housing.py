@@ -12,8 +12,8 @@ from tessera.operators import features as prep
 from tessera.operators import linear
 from tessera.operators.evaluation import regression_metrics_by, residual_histogram as histogram
 from tessera.operators.ranking import (
-    assign_folds as folds_by_order, fold_of_position, sample_exact as exact_sample, split_by_draw,
-    split_three_way as three_way, with_position,
+    assign_folds as folds_by_order, fold_by_bounds, nested_bounds, sample_exact as exact_sample, split_by_draw,
+    split_three_way as three_way,
 )
 from tessera.plans.inputs import table
 
@@ -295,34 +295,28 @@ def nested_cv_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five outer folds; inside each outer training set, three contiguous inner
     folds by house_id and the ridge grid; best refitted and scored outside.
 
-    Inner folds follow from the global position arithmetically (outer folds are
-    contiguous), so one ranking and one aggregate over (outer, inner) serve all
-    twenty inner fits.
+    Every outer and inner fold boundary is a global order statistic of house_id,
+    so one selection finds them all, and one aggregate over (outer, inner)
+    memberships serves all twenty inner fits.
     """
     df = housing(spark, data_dir)
-    n = df.count()
-    ranked = with_position(df, ["house_id"], "_pos")
     outer_k, inner_k = 5, 3
-    q, r = divmod(n, outer_k)
-    starts = [f * q + min(f, r) for f in range(outer_k)]
-    sizes = [q + (1 if f < r else 0) for f in range(outer_k)]
-    ranked = ranked.withColumn("outer", fold_of_position(F.col("_pos"), n, outer_k))
-    parts = []
-    for o in range(outer_k):
-        m = n - sizes[o]
-        inner_pos = F.when(F.col("_pos") - 1 < F.lit(starts[o]), F.col("_pos")).otherwise(F.col("_pos") - F.lit(sizes[o]))
-        parts.append(F.when(F.col("outer") != F.lit(o),
-                            F.struct(F.lit(o).alias("o"), fold_of_position(inner_pos, m, inner_k).alias("i"))))
-    memberships = ranked.select("rm", "target", "outer", F.explode(F.array(*parts)).alias("_m")).where(F.col("_m").isNotNull())
+    outer_b, inner_b = nested_bounds(df, "house_id", outer_k, inner_k)
+    outer = fold_by_bounds("house_id", outer_b)
+    staged = df.withColumn("outer", outer)
+    parts = [F.when(F.col("outer") != F.lit(o),
+                    F.struct(F.lit(o).alias("o"), fold_by_bounds("house_id", inner_b[o]).alias("i")))
+             for o in range(outer_k)]
+    memberships = staged.select("rm", "target", F.explode(F.array(*parts)).alias("_m")).where(F.col("_m").isNotNull())
     inner = linear.moments_by(memberships.select("rm", "target", F.col("_m.o").alias("o"), F.col("_m.i").alias("i")),
                               ["o", "i"], "rm", "target")
-    outer = {key[0]: mo for key, mo in linear.moments_by(ranked, ["outer"], "rm", "target").items()}
+    outer_m = {key[0]: mo for key, mo in linear.moments_by(staged, ["outer"], "rm", "target").items()}
     rows = []
     for o in range(outer_k):
         folds = {i: mo for (oo, i), mo in inner.items() if oo == o}
         lam, mean, _ = linear.best_of(linear.grid_scores(folds, LAMBDA_GRID))
-        slope, intercept = linear.fit_line(linear.total(mo for g, mo in outer.items() if g != o), lam)
-        rows.append((o, lam, mean, linear.r2_score(outer[o], slope, intercept)))
+        slope, intercept = linear.fit_line(linear.total(mo for g, mo in outer_m.items() if g != o), lam)
+        rows.append((o, lam, mean, linear.r2_score(outer_m[o], slope, intercept)))
     return spark.createDataFrame(rows, "outer_fold int, best_lambda double, inner_mean_r2 double, outer_r2 double")
 
 

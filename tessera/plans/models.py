@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import features as prep
 from tessera.operators import models, tuning
-from tessera.operators.ranking import (
-    assign_folds, fold_of_position, inner_fold_of_position, sample_exact, with_position,
-)
+from tessera.operators.ranking import assign_folds, fold_by_bounds, nested_bounds, sample_exact
 from tessera.operators.relational import complement
 from tessera.plans.cars import cars_split, parsed_cars
 from tessera.plans.housing import FEATURES, housing, housing_split, housing_three_way
@@ -172,13 +170,12 @@ def grid_search_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_cv_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27-setting search scored by five outer folds, three inner folds each."""
     df = housing(spark, data_dir)
-    n = df.count()
-    ranked = with_position(df, ["house_id"], "_pos").withColumn("outer", fold_of_position(F.col("_pos"), n, 5)).cache()
+    outer_b, inner_b = nested_bounds(df, "house_id", 5, 3)
+    ranked = df.withColumn("outer", fold_by_bounds("house_id", outer_b)).cache()
     settings = tuning.grid(NESTED_GRID)
     rows = []
     for o in range(5):
-        inner = ranked.where(F.col("outer") != o).withColumn(
-            "inner", inner_fold_of_position(F.col("_pos"), n, 5, o, 3))
+        inner = ranked.where(F.col("outer") != o).withColumn("inner", fold_by_bounds("house_id", inner_b[o]))
         pipe = _boost()
         scores, best = tuning.grid_search(pipe, inner, _boost_maps(pipe, settings), "inner", 3, "target")
         pick = settings[max(range(len(settings)), key=lambda i: (scores[i], -i))]

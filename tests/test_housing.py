@@ -111,3 +111,26 @@ def test_boundary_folds_match_positions(spark, monkeypatch):
     assert fast == slow
     sizes = [list(fast.values()).count(f) for f in range(5)]
     assert sizes == [n // 5 + (1 if f < n % 5 else 0) for f in range(5)]
+
+
+def test_nested_bounds_match_positions(spark):
+    from pyspark.sql import functions as F
+    from tessera.operators.ranking import fold_by_bounds, nested_bounds
+    n = 103
+    df = spark.range(0, n).select((F.col("id") * 3 + 1).alias("k"))
+    outer_b, inner_b = nested_bounds(df, "k", 5, 3)
+    rows = df.withColumn("o", fold_by_bounds("k", outer_b)).collect()
+    keys = sorted(r.k for r in rows)
+    q, r = divmod(n, 5)
+    sizes = [q + (1 if f < r else 0) for f in range(5)]
+    expect_outer = [f for f in range(5) for _ in range(sizes[f])]
+    assert [r.o for r in sorted(rows, key=lambda x: x.k)] == expect_outer
+    for o in range(5):
+        rest = [k for k, f in zip(keys, expect_outer) if f != o]
+        m = len(rest)
+        q2, r2 = divmod(m, 3)
+        sizes2 = [q2 + (1 if f < r2 else 0) for f in range(3)]
+        expect = [f for f in range(3) for _ in range(sizes2[f])]
+        got = (df.where(fold_by_bounds("k", outer_b) != o).withColumn("i", fold_by_bounds("k", inner_b[o]))
+               .orderBy("k").collect())
+        assert [x.i for x in got] == expect
