@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -21,12 +21,13 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
-def utc_text(ts: Column | str, spark: SparkSession | None = None) -> Column:
+def utc_text(ts: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss[.fraction]' in UTC, trailing zeros of the fraction removed."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    spark = spark or SparkSession.getActiveSession()
-    zone = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-    return F.to_utc_timestamp(ts, zone).cast("string")
+    micros = F.unix_micros(ts)
+    second = (F.pmod(micros, F.lit(_MICROS_PER_DAY)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    midnight = utc_date(ts).cast("timestamp_ntz")
+    return (midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), second)).cast("string")
 
 
 def month_number(month: Column | str) -> Column:

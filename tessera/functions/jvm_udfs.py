@@ -12,7 +12,6 @@ import os
 import subprocess
 import tempfile
 
-import pyspark
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
@@ -22,7 +21,14 @@ JAVA_CLASSES = {"AddOne": "tessera.udf.AddOne", "SecondArgument": "tessera.udf.S
 _built: dict[str, str] = {}
 
 
-def build_jar(workdir: str | None = None) -> str:
+def spark_jars(spark: SparkSession) -> str:
+    """Class path of the jars that the running Spark was loaded from."""
+    loaded = spark._jvm.java.lang.Class.forName("org.apache.spark.sql.api.java.UDF1")
+    jar = loaded.getProtectionDomain().getCodeSource().getLocation().getPath()
+    return os.path.join(os.path.dirname(jar), "*")
+
+
+def build_jar(spark: SparkSession, workdir: str | None = None) -> str:
     """Compile the bundled Java sources against Spark's jars and pack a jar."""
     key = workdir or "<temp>"
     if key in _built and os.path.exists(_built[key]):
@@ -30,10 +36,11 @@ def build_jar(workdir: str | None = None) -> str:
     out = workdir or tempfile.mkdtemp(prefix="tessera-udf-")
     classes = os.path.join(out, "classes")
     os.makedirs(classes, exist_ok=True)
-    spark_jars = os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")
     sources = sorted(glob.glob(os.path.join(SOURCES, "*.java")))
-    subprocess.run(["javac", "-nowarn", "-source", "17", "-target", "17", "-cp", spark_jars, "-d", classes, *sources],
-                   check=True, capture_output=True)
+    done = subprocess.run(["javac", "-nowarn", "-source", "17", "-target", "17", "-cp", spark_jars(spark),
+                           "-d", classes, *sources], capture_output=True, text=True)
+    if done.returncode:
+        raise RuntimeError(f"javac failed: {done.stderr}")
     jar = os.path.join(out, "tessera-udfs.jar")
     subprocess.run(["jar", "cf", jar, "-C", classes, "."], check=True, capture_output=True)
     _built[key] = jar
@@ -54,7 +61,7 @@ def register(spark: SparkSession, name: str, class_name: str, returns: DataType
              jar: str | None = None) -> None:
     """ADD JAR to the running session (shipped to every executor) and register
     ``class_name`` as the SQL function ``name``."""
-    path = jar or build_jar(_build_dir(spark))
+    path = jar or build_jar(spark, _build_dir(spark))
     spark.sql(f"ADD JAR '{path}'")
     spark.udf.registerJavaFunction(name, class_name, returns)
 

@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -25,15 +24,14 @@ MAX_BROADCAST_ROWS = 5_000_000
 
 def join_with_strategy(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
                        strategy: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Equi-join with the named algorithm. A broadcast side larger than
-    ``max_broadcast_rows`` falls back to a sort-merge join."""
+    """Equi-join with the named algorithm. A broadcast side of more than
+    ``max_broadcast_rows`` rows is an error; without a hint, Spark chooses by size."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}")
     if strategy == "broadcast":
         rows = right.count()
         if rows > max_broadcast_rows:
-            warnings.warn(f"{rows} rows exceed the broadcast bound; using a sort-merge join")
-            strategy = "merge"
+            raise ValueError(f"{rows} rows are too many to broadcast (at most {max_broadcast_rows})")
     return left.join(right.hint(strategy), on=list(on), how=how)
 
 
@@ -57,7 +55,7 @@ def join_partitioned_days(rows: DataFrame, rows_table: str, daily_table: str, st
     """Store rows and a daily summary (rows, mean of present ``value``), both
     partitioned by ``day``, then join only the days in [start, end]."""
     spark = rows.sparkSession
-    catalog.save_partitioned(rows, rows_table, [day], fmt="parquet", compression=None)
+    catalog.save_partitioned(rows, rows_table, [day], ["reading_id"], fmt="parquet", compression=None)
     stored = spark.table(rows_table)
     daily = (stored.where(F.col(day).isNotNull()).groupBy(day)
              .agg(F.count(F.lit(1)).alias("day_rows"), F.avg(present(value)).alias("day_mean")))

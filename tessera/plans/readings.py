@@ -220,7 +220,7 @@ READINGS_WITH_DATE_SQL = "SELECT reading_id, series_id, ts, CAST(timezone('UTC',
 def cast_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """ts as UTC text, series_id as a 32-bit integer (overflow is an error)."""
     r = _readings(spark, data_dir)
-    return r.select("reading_id", utc_text("ts", spark).alias("ts_text"),
+    return r.select("reading_id", utc_text("ts").alias("ts_text"),
                     F.col("series_id").cast("int").alias("series_int"))
 
 

@@ -52,7 +52,7 @@ def save_partitioned(df: DataFrame, name: str, by: Sequence[str], sort_by: Seque
     large share of the data is spread over several tasks instead of one.
     """
     keys = [*by, *sort_by]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     writer = laid.write.format(fmt).mode(mode).partitionBy(*by)
     if compression:
