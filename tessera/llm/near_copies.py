@@ -51,7 +51,7 @@ class Forest:
     trees: int = 16
     start: int = 4
     depth: int = 12
-    reach: int = 8
+    reach: int = 4
 
     @property
     def values(self) -> int:
@@ -149,7 +149,7 @@ def group_near_copies(docs: DataFrame, size: int = 4, percent: int = 80, forest:
     Two documents are linked when ``100 * shared >= percent * all`` of their shingles.
     ``component_id`` is the smallest id reachable over links, ``kept`` marks it. A text
     that is null, empty or without words has no shingle and links with nothing.
-    Rows that repeat an id are one document whose texts are all its own.
+    Rows that repeat an id are judged each by its own text.
 
     Documents with equal sets are one node from the start. Candidates are compared in
     rounds, each node's likeliest first; pairs that earlier links already connect are
@@ -160,24 +160,27 @@ def group_near_copies(docs: DataFrame, size: int = 4, percent: int = 80, forest:
     classes = (sets.where("n > 0").groupBy("print")
                .agg(F.min("_id").alias("node"), F.first("signature").alias("signature")))
     open_ = stored(_candidates(classes, forest, percent / 100 - 0.2), "candidates")
-    members = sets.where("n > 0").join(classes.select("print", "node"), "print").select("_id", "node").distinct()
-    links = members.where("_id != node").toDF("a", "b")
+    links = None
     picked = 1
     while not open_.isEmpty():
-        ends = open_.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("end"))
-        best = ends.groupBy("end").agg(F.max_by(F.struct("a", "b"), F.struct("alike", F.xxhash64("a", "b"))).alias("p"))
+        likeliest = F.max_by(F.struct("a", "b"), F.struct("alike", F.xxhash64("a", "b"))).alias("p")
+        best = open_.groupBy("a").agg(likeliest).unionByName(open_.groupBy(F.col("b").alias("a")).agg(likeliest))
         chosen = open_.select("a", "b") if picked > 3 else best.select("p.*").distinct()
         chosen = stored(chosen, "chosen")
         found = stored(_confirmed(chosen, texts, size, percent), "confirmed")
-        links = links.unionByName(found)
+        links = found if links is None else links.unionByName(found)
         group = components(links)
         rest = open_.join(chosen, ["a", "b"], "left_anti")
         for end in ("a", "b"):
             rest = rest.join(group.toDF(end, f"_{end}"), end, "left")
         open_ = stored(rest.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).drop("_a", "_b"), "candidates")
         picked += 1
-    group = components(links)
-    return (sets.join(group.toDF("_id", "component"), "_id", "left")
+    found = classes.select("print", "node")
+    if links is None:
+        named = found.withColumn("component", F.col("node"))
+    else:
+        named = found.join(components(links), "node", "left")
+    return (sets.join(named, "print", "left")
             .select(F.col("_id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "_id").alias("component_id"))
+                    F.when(F.col("n") > 0, F.coalesce("component", "node")).otherwise(F.col("_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
