@@ -10,7 +10,8 @@ only about one byte in fifteen is one. Two rounds over the cluster follow:
 2. The others come with the bytes around them, enough for every string that
    contains the anchor. Names of the full length then tell the first document.
 
-Texts travel in compressed blocks, and each round returns to a block only what
+Exact copies of a whole text are told by its hash and take no part in this: all of
+a copy is in an earlier document. Texts travel in compressed blocks, and each round returns to a block only what
 concerns it. No text, name or group has to fit into one task as a whole.
 """
 
@@ -90,11 +91,27 @@ class Anchors:
         edge = np.zeros(reach, np.uint64)
         place = np.flatnonzero(inner == _sliding(np.concatenate((edge, least, edge)), reach + 1, np.maximum))
         left, right = np.minimum(place + at, reach), np.minimum(len(text) - half - place - at, reach)
-        around = _join(inner[place], (left * 64 + right).astype(np.uint64))
-        for step in range(0, 2 * reach + 1, half):
-            around = _join(around, names[place + min(step, 2 * reach)])
-        around = _join(around, names[place + 2 * reach])
-        return place + at, inner[place], around
+        return place + at, inner[place], _around(names, place, left, right, half, reach)
+
+
+def _around(names: np.ndarray, place: np.ndarray, left: np.ndarray, right: np.ndarray, half: int,
+            reach: int) -> np.ndarray:
+    """A name for all that a string with this anchor can hold, and for how far the text goes."""
+    around = (left * 64 + right).astype(np.uint64)
+    for step in (*range(0, 2 * reach, half), 2 * reach):
+        around = _join(around, names[place + step])
+    return around
+
+
+def _read_around(given: np.ndarray, half: int, reach: int) -> np.ndarray:
+    """The same name from the bytes themselves, one row an anchor."""
+    out = [np.zeros(0, np.uint64)]
+    for i in range(0, len(given), 10_000):
+        part = given[i:i + 10_000]
+        names = name_strings(part[:, :-2], half)
+        place = np.arange(len(part)) * names.shape[1]
+        out.append(_around(names.ravel(), place, part[:, -2].astype(np.int64), part[:, -1].astype(np.int64), half, reach))
+    return np.concatenate(out)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +159,7 @@ def _dealt(block: int, key: np.ndarray, buckets: int, columns: dict[str, np.ndar
     sorted_ = {n: c[order] for n, c in columns.items()}
     out = {"bucket": used, "block": np.full(len(used), block, np.int64)}
     for n, c in sorted_.items():
-        out[n] = pa.array([c[a:b].tobytes() for a, b in zip(start, ends, strict=True)], pa.binary())
+        out[n] = pa.array([zstandard.compress(c[a:b].tobytes(), 3) for a, b in zip(start, ends, strict=True)], pa.binary())
     return pa.RecordBatch.from_pydict(out)
 
 
@@ -173,6 +190,14 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
     size = blocks.agg(F.sum("bytes")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (48 << 20) + 1)
 
+    def prints(batches):
+        for row in _rows(batches):
+            every = [(at, i, hashlib.sha256(t).digest()) for at, (i, t) in enumerate(_documents(row)) if len(t) >= length]
+            at, ids, print_ = zip(*every, strict=True) if every else ((), (), ())
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([row["block"]] * len(at), pa.int64()), "at": pa.array(at, pa.int32()),
+                "id": pa.array(ids, pa.int64()), "print": pa.array(print_, pa.binary())})
+
     def names(batches):
         for row in _rows(batches):
             each = [np.unique(Anchors(t, length).name) for _, t in _documents(row)]
@@ -182,7 +207,7 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
                 yield _dealt(row["block"], name, buckets, {"names": name.view(np.uint8).reshape(-1, 8)[:, :6]})
 
     def shared(group: pa.Table) -> pa.Table:
-        each = [np.frombuffer(b.as_py(), np.uint8).reshape(-1, 6) for b in group["names"]]
+        each = [np.frombuffer(zstandard.decompress(b.as_py()), np.uint8).reshape(-1, 6) for b in group["names"]]
         wide_names = np.zeros((sum(map(len, each)), 8), np.uint8)
         np.concatenate(each, out=wide_names[:, :6])
         every = wide_names.view(np.uint64).ravel()
@@ -203,7 +228,10 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
             if not len(known):
                 continue
             parts = []
-            for i, t in _documents(row):
+            copies = set(row["copies"] or [])
+            for position, (i, t) in enumerate(_documents(row)):
+                if position in copies:
+                    continue
                 a = Anchors(t, length)
                 at = np.minimum(np.searchsorted(known, a.name & low), len(known) - 1)
                 here = np.flatnonzero(known[at] == a.name & low)
@@ -219,13 +247,14 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
             if parts:
                 name, around, doc, given = (np.concatenate(c) for c in zip(*parts, strict=True))
                 _, first = _first_by(around, doc)
-                yield _dealt(row["block"], name[first], buckets,
-                             {"name": name[first], "around": around[first], "doc": doc[first], "given": given[first]})
+                yield _dealt(row["block"], name[first], buckets, {"doc": doc[first], "given": given[first]})
 
     def earlier(group: pa.Table) -> pa.Table:
-        column = lambda n, t: np.frombuffer(b"".join(group[n].to_pylist()), t)
-        name, around, doc = column("name", np.uint64), column("around", np.uint64), column("doc", np.int64)
-        given = column("given", np.uint8).reshape(len(name), -1)
+        docs_, contexts_ = ([zstandard.decompress(b) for b in group[n].to_pylist()] for n in ("doc", "given"))
+        doc = np.frombuffer(b"".join(docs_), np.int64)
+        given = np.frombuffer(b"".join(contexts_), np.uint8).reshape(len(doc), -1)
+        name = name_strings(given[:, reach:reach + half], half)[:, 0]
+        around = _read_around(given, half, reach)
         distinct, first = _first_by(around, doc)
         mask = np.where(doc > doc[first][np.searchsorted(distinct, around)], (1 << (reach + 1)) - 1, 0)
         sorted_names = np.sort(name[first])
@@ -246,8 +275,8 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
             hit = around[open_][position] == around[same]
             mask[same[hit]] = found[position[hit]]
         out, start = [], 0
-        for n in group["around"]:
-            end = start + len(n.as_py()) // 8
+        for n in docs_:
+            end = start + len(n) // 8
             some = np.flatnonzero(mask[start:end]) + start
             out.append(np.stack((around[some], mask[some].astype(np.uint64)), axis=1).tobytes())
             start = end
@@ -259,8 +288,8 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
         for row in _rows(batches):
             told = np.frombuffer(b"".join(row["found"] or []), np.uint64).reshape(-1, 2)
             told = told[np.argsort(told[:, 0])]
-            texts = list(_documents(row))
-            anchors = [Anchors(t, length) for _, t in texts]
+            texts, copies = list(_documents(row)), set(row["copies"] or [])
+            anchors = [Anchors(b"" if at in copies else t, length) for at, (_, t) in enumerate(texts)]
             around = np.concatenate([a.around for a in anchors])
             doc = np.repeat([i for i, _ in texts], [len(a.place) for a in anchors])
             distinct, first = _first_by(around, doc)
@@ -269,7 +298,7 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
                 at = np.minimum(np.searchsorted(told[:, 0], around), len(told) - 1)
                 mask = np.where((mask == 0) & (told[at, 0] == around), told[at, 1].astype(np.int64), mask)
             rows, start = [], 0
-            for (i, t), a in zip(texts, anchors, strict=True):
+            for position, ((i, t), a) in enumerate(zip(texts, anchors, strict=True)):
                 own = mask[start:start + len(a.place)]
                 start += len(a.place)
                 change = np.zeros(len(t) + 1, np.int32)
@@ -279,7 +308,7 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
                     begin = np.unique(begin[(begin >= 0) & (begin + length <= len(t))])
                     change[begin] += 1
                     np.subtract.at(change, begin + length, 1)
-                gone = np.cumsum(change[:-1]) > 0
+                gone = np.cumsum(change[:-1]) > 0 if position not in copies else np.ones(len(t), bool)
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 kept = np.frombuffer(t, np.uint8)[~gone].tobytes() if spans else t
                 rows.append((i, len(t), len(t) - len(kept), spans, hashlib.sha256(kept).hexdigest(),
@@ -291,13 +320,17 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
                     [pa.array([r[c] for r in rows[s:s + 1000]], k) for c, k in enumerate(kinds)], fields)
 
     one = "block long, found binary"
+    printed = blocks.mapInArrow(prints, "block long, at int, id long, print binary")
+    first = printed.groupBy("print").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = stored(printed.join(first, "print").where("id > first").groupBy("block")
+                    .agg(F.collect_list("at").alias("copies")), "copies")
     told = (blocks.mapInArrow(names, "bucket long, block long, names binary")
             .groupBy("bucket").applyInArrow(shared, one))
-    asked = blocks.join(told.groupBy("block").agg(F.collect_list("found").alias("found")), "block").mapInArrow(
-        contexts, "bucket long, block long, name binary, around binary, doc binary, given binary")
+    asked = (blocks.join(told.groupBy("block").agg(F.collect_list("found").alias("found")), "block")
+             .join(copies, "block", "left").mapInArrow(contexts, "bucket long, block long, doc binary, given binary"))
     answers = asked.groupBy("bucket").applyInArrow(earlier, one).groupBy("block").agg(F.collect_list("found").alias("found"))
     extra = ", given binary, kept_text string" if with_text else ""
-    out = blocks.join(answers, "block", "left").mapInArrow(
+    out = blocks.join(answers, "block", "left").join(copies, "block", "left").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + extra)
     return out.withColumn("text_hash", F.xxhash64(F.col("given").cast("string"))).drop("given") if with_text else out
 
