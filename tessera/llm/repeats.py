@@ -74,9 +74,10 @@ class Anchors:
         self.half = length // 2 - 1
         self.reach = length - self.half
         found = [self._segment(text, at, length) for at in range(0, len(text) - length + 1, SEGMENT)]
-        self.place, self.name, self.around = (
-            np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),
-                                                                             *[np.zeros(0, np.uint64)] * 2)
+        if not found:
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+        self.place, self.name, self.around = found[0] if len(found) == 1 else (
+            np.concatenate(c) for c in zip(*found, strict=True))
 
     def _segment(self, text: bytes, at: int, length: int):
         """Anchors of the strings that start in one segment."""
@@ -103,15 +104,16 @@ def _around(names: np.ndarray, place: np.ndarray, left: np.ndarray, right: np.nd
     return around
 
 
-def _read_around(given: np.ndarray, half: int, reach: int) -> np.ndarray:
-    """The same name from the bytes themselves, one row an anchor."""
-    out = [np.zeros(0, np.uint64)]
+def _read_names(given: np.ndarray, half: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor's name and the one around it from the bytes themselves, one row an anchor."""
+    own, out = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for i in range(0, len(given), 10_000):
         part = given[i:i + 10_000]
         names = name_strings(part[:, :-2], half)
+        own.append(names[:, reach])
         place = np.arange(len(part)) * names.shape[1]
         out.append(_around(names.ravel(), place, part[:, -2].astype(np.int64), part[:, -1].astype(np.int64), half, reach))
-    return np.concatenate(out)
+    return np.concatenate(own), np.concatenate(out)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,8 +255,7 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
         docs_, contexts_ = ([zstandard.decompress(b) for b in group[n].to_pylist()] for n in ("doc", "given"))
         doc = np.frombuffer(b"".join(docs_), np.int64)
         given = np.frombuffer(b"".join(contexts_), np.uint8).reshape(len(doc), -1)
-        name = name_strings(given[:, reach:reach + half], half)[:, 0]
-        around = _read_around(given, half, reach)
+        name, around = _read_names(given, half, reach)
         distinct, first = _first_by(around, doc)
         mask = np.where(doc > doc[first][np.searchsorted(distinct, around)], (1 << (reach + 1)) - 1, 0)
         sorted_names = np.sort(name[first])
