@@ -23,6 +23,14 @@ def _towards_least(edges: DataFrame, keep_smaller: bool) -> DataFrame:
     return moved.where(F.col("node") != F.col("other")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """True if every node has one link, to a node that has none of its own."""
+    ends = (edges.select("node", F.lit(1).alias("down"), F.lit(0).alias("up"))
+            .unionByName(edges.select(F.col("other").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up"))))
+    each = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return each.where(F.col("down") + F.col("up") > 1).isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: columns ``node`` and ``component``.
 
@@ -31,16 +39,11 @@ def components(links: DataFrame) -> DataFrame:
     neighbours take turns until every node points at the least of its component.
     """
     a, b = links.columns[:2]
-    edges = (links.where(F.col(a) != F.col(b))
-             .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct())
-    before = None
-    while True:
+    edges = stored(links.where(F.col(a) != F.col(b))
+                   .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct(), "links")
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = _towards_least(both, keep_smaller=False)
         downward = larger.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-        edges = _towards_least(downward, keep_smaller=True)
-        edges = stored(edges, "links")
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
-        if now == before:
-            return edges.select("node", F.col("other").alias("component"))
-        before = now
+        edges = stored(_towards_least(downward, keep_smaller=True), "links")
+    return edges.select("node", F.col("other").alias("component"))

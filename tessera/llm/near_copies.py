@@ -160,7 +160,7 @@ def group_near_copies(docs: DataFrame, size: int = 4, percent: int = 80, forest:
     classes = (sets.where("n > 0").groupBy("print")
                .agg(F.min("_id").alias("node"), F.first("signature").alias("signature")))
     open_ = stored(_candidates(classes, forest, percent / 100 - 0.2), "candidates")
-    links = None
+    group = None
     picked = 1
     while not open_.isEmpty():
         likeliest = F.max_by(F.struct("a", "b"), F.struct("alike", F.xxhash64("a", "b"))).alias("p")
@@ -168,18 +168,17 @@ def group_near_copies(docs: DataFrame, size: int = 4, percent: int = 80, forest:
         chosen = open_.select("a", "b") if picked > 3 else best.select("p.*").distinct()
         chosen = stored(chosen, "chosen")
         found = stored(_confirmed(chosen, texts, size, percent), "confirmed")
-        links = found if links is None else links.unionByName(found)
-        group = components(links)
+        group = components(found if group is None else found.unionByName(group.toDF("a", "b")))
         rest = open_.join(chosen, ["a", "b"], "left_anti")
         for end in ("a", "b"):
             rest = rest.join(group.toDF(end, f"_{end}"), end, "left")
         open_ = stored(rest.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).drop("_a", "_b"), "candidates")
         picked += 1
     found = classes.select("print", "node")
-    if links is None:
+    if group is None:
         named = found.withColumn("component", F.col("node"))
     else:
-        named = found.join(components(links), "node", "left")
+        named = found.join(group, "node", "left")
     return (sets.join(named, "print", "left")
             .select(F.col("_id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.coalesce("component", "node")).otherwise(F.col("_id")).alias("component_id"))
