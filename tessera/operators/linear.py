@@ -2,9 +2,9 @@
 
 ``slope = covar_pop(x, y) / (var_pop(x) + lambda)``, ``intercept = mean(y) -
 slope * mean(x)``. Every fit and every squared-error score over any union of
-folds follows from six per-fold sums (n, sum x, sum y, sum x^2, sum xy, sum y^2),
-so a whole cross-validation, grid search or nested search is one aggregation
-pass over the data; only k rows of sums reach the driver.
+folds follows from six numbers a fold (rows, both means, and the sums of squares
+and products around them), so a whole cross-validation, grid search or nested search is one aggregation
+pass over the data; only k such rows reach the driver.
 """
 
 from __future__ import annotations
@@ -18,16 +18,25 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Moments:
+    """Rows, means, and sums of squares and products around the means.
+
+    Sums around the mean keep their digits when x or y lies far from zero.
+    """
+
     n: float = 0.0
-    sx: float = 0.0
-    sy: float = 0.0
+    mx: float = 0.0
+    my: float = 0.0
     sxx: float = 0.0
     sxy: float = 0.0
     syy: float = 0.0
 
     def __add__(self, o: "Moments") -> "Moments":
-        return Moments(self.n + o.n, self.sx + o.sx, self.sy + o.sy, self.sxx + o.sxx,
-                       self.sxy + o.sxy, self.syy + o.syy)
+        if not self.n or not o.n:
+            return self if self.n else o
+        n, dx, dy = self.n + o.n, o.mx - self.mx, o.my - self.my
+        between = self.n * o.n / n
+        return Moments(n, self.mx + dx * o.n / n, self.my + dy * o.n / n, self.sxx + o.sxx + between * dx * dx,
+                       self.sxy + o.sxy + between * dx * dy, self.syy + o.syy + between * dy * dy)
 
 
 def total(parts: Iterable[Moments]) -> Moments:
@@ -40,33 +49,30 @@ def total(parts: Iterable[Moments]) -> Moments:
 def moments_by(df: DataFrame, keys: Sequence[str], x: str, y: str) -> dict[tuple, Moments]:
     """Per-key moments over rows where x and y are present (one aggregate pass)."""
     rows = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-                                F.sum(F.col(x) * F.col(x)).alias("sxx"), F.sum(F.col(x) * F.col(y)).alias("sxy"),
-                                F.sum(F.col(y) * F.col(y)).alias("syy"))
-            .collect())
-    return {tuple(r[k] for k in keys): Moments(float(r.n), r.sx, r.sy, r.sxx, r.sxy, r.syy) for r in rows}
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+                                F.var_pop(x).alias("vx"), F.covar_pop(x, y).alias("vxy"), F.var_pop(y).alias("vy"))
+            .where("n > 0").collect())
+    return {tuple(r[k] for k in keys): Moments(float(r.n), r.mx, r.my, r.n * r.vx, r.n * r.vxy, r.n * r.vy)
+            for r in rows}
 
 
 def fit_line(m: Moments, lam: float = 0.0) -> tuple[float, float]:
     """(slope, intercept) of the ridge line from moments."""
-    mx, my = m.sx / m.n, m.sy / m.n
-    var = m.sxx / m.n - mx * mx
-    cov = m.sxy / m.n - mx * my
-    denom = var + lam
-    slope = cov / denom if denom != 0 else 0.0
-    return slope, my - slope * mx
+    denom = m.sxx / m.n + lam
+    slope = m.sxy / m.n / denom if denom != 0 else 0.0
+    return slope, m.my - slope * m.mx
 
 
 def squared_error(m: Moments, slope: float, intercept: float) -> float:
-    a, b = intercept, slope
-    return (m.syy - 2 * a * m.sy - 2 * b * m.sxy + m.n * a * a + 2 * a * b * m.sx + b * b * m.sxx)
+    off = m.my - intercept - slope * m.mx
+    return m.syy - 2 * slope * m.sxy + slope * slope * m.sxx + m.n * off * off
 
 
 def r2_score(m: Moments, slope: float, intercept: float) -> float:
     """1 - mse / var_pop(y); for a constant y, 1 if the fit is perfect else 0."""
     mse = max(squared_error(m, slope, intercept), 0.0) / m.n
-    var = m.syy / m.n - (m.sy / m.n) ** 2
-    if var <= 1e-12 * max(1.0, m.syy / m.n):
+    var = m.syy / m.n
+    if var <= 1e-24 * max(1.0, m.my * m.my):
         return 1.0 if mse <= 1e-12 else 0.0
     return 1.0 - mse / var
 

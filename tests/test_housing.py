@@ -70,7 +70,7 @@ def test_histogram_example(spark):
 
 
 def test_constant_label_r2():
-    m = linear.Moments(3, 3.0, 6.0, 3.0, 6.0, 12.0)
+    m = linear.Moments(3, 1.0, 2.0, 0.0, 0.0, 0.0)
     assert linear.r2_score(m, 0.0, 2.0) == 1.0
     assert linear.r2_score(m, 0.0, 3.0) == 0.0
 
@@ -134,3 +134,12 @@ def test_nested_bounds_match_positions(spark):
         got = (df.where(fold_by_bounds("k", outer_b) != o).withColumn("i", fold_by_bounds("k", inner_b[o]))
                .orderBy("k").collect())
         assert [x.i for x in got] == expect
+
+
+def test_line_far_from_zero(spark):
+    """A slope of 2 over time stamps in seconds, fitted over all folds at once."""
+    rows = [(i % 5, 1.7e9 + i, 2.0 * i + 5) for i in range(100)]
+    folds = linear.moments_by(spark.createDataFrame(rows, "fold int, x double, y double"), ["fold"], "x", "y")
+    slope, intercept = linear.fit_line(linear.total(folds.values()))
+    assert slope == pytest.approx(2.0, rel=1e-9)
+    assert linear.r2_score(linear.total(folds.values()), slope, intercept) == pytest.approx(1.0, abs=1e-9)
