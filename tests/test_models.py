@@ -117,3 +117,15 @@ def test_out_of_fold_predictions_cover_every_row(planted):
     assert preds.count() == planted.count() and preds.select("id").distinct().count() == planted.count()
     report = tuning.cross_val_report(pipe, folded, "fold", 3, "target")
     assert [r[0] for r in report] == [0, 1, 2] and all(r[1] >= r[2] - 0.2 for r in report)
+
+
+def test_only_rejected_settings_count_as_failed(spark):
+    rows = spark.createDataFrame([(i % 2, float(i), 2.0 * i) for i in range(20)], "fold int, x double, y double")
+
+    def make(setting):
+        return models.prepared(models.forest(setting["trees"], label="y"), ["x"], impute=False)
+
+    good, rejected = tuning.fold_scores(make, rows, [{"trees": 1}, {"trees": 0}], "fold", 2, "y")
+    assert None not in good and rejected == [None, None]
+    with pytest.raises(KeyError):
+        tuning.fold_scores(make, rows, [{}], "fold", 2, "y")
