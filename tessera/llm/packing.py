@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Mapping
@@ -25,12 +26,26 @@ from tessera.llm.running import hash_key, with_total_before
 from tessera.llm.stored import stored
 
 CACHED_WORDS = 400_000
+#: Signs at the end of a word that are tokenized apart from a letter or digit before them.
+END_SIGNS = b"!#$%&*,.:;?"
+
+
+def word_parts(word: bytes) -> tuple[bytes, bytes]:
+    """The word in lower case, A-Z only, and the signs that end it, if these follow a
+    letter or digit. Words with a bar stay whole, as special tokens are written with one."""
+    if b"|" in word:
+        return word, b""
+    stem = word.rstrip(END_SIGNS)
+    if len(stem) == len(word) or not stem.decode("utf-8", "replace").lower()[-1:].isalnum():
+        return word.lower(), b""
+    return stem.lower(), word[len(stem):]
 
 
 class WordTokenizer:
-    """Token ids of a text for a tokenizer that never joins words across white space.
+    """Token ids of a text for a tokenizer that lower-cases, never joins words across
+    white space and takes letters and signs apart.
 
-    Ids of words seen before are looked up, so only new words pass the tokenizer.
+    Ids of words and their parts seen before are looked up, so only new parts pass the tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -38,20 +53,27 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[bytes, bytes] = {}
+        self._parts: dict[bytes, bytes] = {b"": b""}
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [t.split() for t in texts]
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        new = list({w for words in split for w in words if w not in self._known})
-        for i in range(0, len(new), 50_000):
-            some = new[i:i + 50_000]
-            found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some],
-                                                      add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found, strict=True))
+        if len(self._parts) > CACHED_WORDS:
+            self._parts = {b"": b""}
+        new = {w: word_parts(w) for w in set().union(*split).difference(self._known)}
+        self._tokenize(list({p for pair in new.values() for p in pair}.difference(self._parts)))
+        self._known.update((w, self._parts[stem] + self._parts[signs]) for w, (stem, signs) in new.items())
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
+    def _tokenize(self, parts: list[bytes]) -> None:
+        for i in range(0, len(parts), 50_000):
+            some = parts[i:i + 50_000]
+            found = self._tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in some],
+                                                      add_special_tokens=False)
+            self._parts.update((p, array("I", e.ids).tobytes()) for p, e in zip(some, found, strict=True))
+
 
 _loaded: dict[int, WordTokenizer] = {}
 
