@@ -77,8 +77,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A place in a sequence of 4096 tokens for every piece of every document."""
-    return pack(token_pieces(table(spark, data_dir, "documents"), tokenizer_file()))
+    """A place in a sequence of 4096 tokens for every piece of every document, and a checksum of its ids."""
+    packed = pack(token_pieces(table(spark, data_dir, "documents"), tokenizer_file()))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ ranking the pieces and looking up their places is spread over the cluster.
 from __future__ import annotations
 
 import os
-import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -81,7 +80,7 @@ _loaded: dict[int, WordTokenizer] = {}
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row a piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids before it),
-    ``length`` and ``ids_crc32`` (of its ids as little-endian 32-bit integers).
+    ``length`` and ``ids`` (its token ids as little-endian unsigned 32-bit integers).
 
     Each document ends in ``end_id`` and is cut only where it is longer than
     ``capacity``. A null or empty text is the end id alone.
@@ -89,9 +88,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_id], "<u4").tobytes()
-    fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
+    fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
 
-    @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
+    @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids:binary>>")
     def pieces(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = hash(definition.value)
@@ -102,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
             for ids in _loaded[key].ids([t or b"" for t in texts[i:i + 256].to_pylist()]):
                 ids += end
                 cuts = [ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity)]
-                rows.append([{"piece": n, "start": n * capacity, "length": len(c) // 4, "ids_crc32": zlib.crc32(c)}
+                rows.append([{"piece": n, "start": n * capacity, "length": len(c) // 4, "ids": c}
                              for n, c in enumerate(cuts)])
         return pa.array(rows, pa.list_(pa.struct(fields)))
 
@@ -151,16 +150,15 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[tuple[int, int, i
 def pack(pieces: DataFrame, capacity: int = 4096, seed: int = 1) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces`` (see :func:`token_pieces`).
 
-    Sequences hold ``capacity`` ids at most and have no gaps between pieces. Repeated
-    rows are pieces of their own. An empty table gives an empty table.
+    Sequences hold ``capacity`` ids at most and have no gaps between pieces: a sequence
+    is the ``ids`` of its pieces in order of ``offset``. Repeated rows are pieces of their own. An empty table gives an empty table.
     """
     ties = [c for c in pieces.columns if c != "length"]
-    fixed = stored(pieces, "pieces")
+    fixed = stored(pieces.withColumn("_key", hash_key(seed, *ties)), "pieces")
     counts = {r["length"]: r["count"] for r in fixed.groupBy("length").count().collect()}
     places = pieces.sparkSession.createDataFrame(
         best_fit(counts, capacity), "_length long, _from long, _to long, _first long, _each long, _offset long")
-    keyed = fixed.withColumn("_key", hash_key(seed, *ties)).withColumn("_one", F.lit(1))
-    ranked = with_total_before(keyed, "length", "_key", ties, "_one", "_rank")
+    ranked = with_total_before(fixed.withColumn("_one", F.lit(1)), "length", "_key", ties, "_one", "_rank")
     own = F.col("_rank") - F.col("_from")
     return (ranked.join(F.broadcast(places), (F.col("length") == F.col("_length"))
                         & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
