@@ -6,6 +6,10 @@ and share a long enough prefix become candidates. The sort splits dense regions
 by ever deeper values, so each region is searched as deep as it needs, and a
 group of any size gives each member a bounded number of candidates in each tree.
 Links count only after both whole sets are compared.
+
+Regions with more documents than that bound are then searched exactly: sets that
+are similar enough share one of their rarest shingles, so an equi-join on these
+finds every pair that earlier links don't connect yet.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tessera.llm.links import components
 from tessera.llm.stored import stored
 
+#: Sets whose shingles are counted to tell rare ones from common ones.
+SAMPLED_SETS = 5000
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -43,8 +49,8 @@ def shingles(text: bytes | None, size: int = 4) -> np.ndarray:
 class Forest:
     """``trees`` sorted orders over a signature of ``trees * start`` values.
 
-    A pair needs ``start`` equal leading values in a tree, and to stand within
-    ``reach`` places, to be compared. With similarity 0.8, 16 trees and a start of
+    A pair needs ``start`` equal leading values in a tree to be compared there, and to
+    stand within ``reach`` places; larger regions are left to the exact search. With similarity 0.8, 16 trees and a start of
     4, a pair shares such a prefix somewhere with a probability of 0.9998.
     """
 
@@ -84,8 +90,9 @@ def _sets(docs: DataFrame, size: int, forest: Forest) -> DataFrame:
     return docs.withColumn("_s", describe("_text")).select("_id", "_s.*")
 
 
-def _candidates(classes: DataFrame, forest: Forest, least_similar: float) -> DataFrame:
-    """Pairs of nodes that stand close in some tree, with the share of equal values."""
+def _close(classes: DataFrame, forest: Forest) -> DataFrame:
+    """Pairs ``a < b`` of nodes that stand close in some tree, and ``a = b`` for each node
+    whose region is larger than the reach or may go on in another partition."""
     @F.arrow_udf("array<binary>")
     def orders(signatures: pa.Array) -> pa.Array:
         return pa.array([forest.orders(np.frombuffer(s.as_py(), ">u2")) for s in signatures], pa.list_(pa.binary()))
@@ -106,11 +113,20 @@ def _candidates(classes: DataFrame, forest: Forest, least_similar: float) -> Dat
             same = np.flatnonzero((start[step:] == start[:-step]) & (tree[step:] == tree[:-step]))
             x, y = node[same], node[same + step]
             yield pa.RecordBatch.from_pydict({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+        first = np.flatnonzero(np.concatenate(([True], (start[1:] != start[:-1]) | (tree[1:] != tree[:-1]))))
+        members = np.diff(np.append(first, len(node)))
+        crowded = members > forest.reach + 1
+        crowded[[0, -1]] = True
+        whole = np.unique(node[np.repeat(crowded, members)])
+        yield pa.RecordBatch.from_pydict({"a": whole, "b": whole})
 
     grown = (classes.select("node", F.posexplode(orders("signature")).alias("tree", "order"))
              .repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node"))
-    pairs = grown.mapInArrow(close, "a long, b long").where("a < b").distinct()
+    return grown.mapInArrow(close, "a long, b long").distinct()
+
 
+def _weighed(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``alike``, the share of equal values in both signatures."""
     @F.arrow_udf("double")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         x, y = (np.frombuffer(b"".join(s.to_pylist()), "u2").reshape(len(s), -1) for s in (left, right))
@@ -118,7 +134,68 @@ def _candidates(classes: DataFrame, forest: Forest, least_similar: float) -> Dat
 
     signed = classes.select("node", "signature")
     return (pairs.join(signed.toDF("a", "_x"), "a").join(signed.toDF("b", "_y"), "b")
-            .withColumn("alike", alike("_x", "_y")).where(F.col("alike") >= least_similar).drop("_x", "_y"))
+            .withColumn("alike", alike("_x", "_y")).drop("_x", "_y"))
+
+
+def _sharing_rare(texts: DataFrame, group: DataFrame | None, size: int, percent: int) -> DataFrame:
+    """All pairs of ``texts`` in different components that can be similar enough.
+
+    Each set is put in one common order, rare shingles first. The place of the first
+    shingle that two sets share limits how many they can share, so only the leading
+    shingles of each set are joined. The order rests on counts in a sample: these
+    decide how many pairs are looked at, never which links are found.
+    """
+    parts = max(1, texts.count() // SAMPLED_SETS)
+
+    @F.arrow_udf("array<bigint>")
+    def some(found: pa.Array) -> pa.Array:
+        return pa.array([shingles(t.as_py(), size)[:1000].view(np.int64) for t in found], pa.list_(pa.int64()))
+
+    counted = (texts.where(F.pmod(F.xxhash64("_id"), F.lit(parts)) == 0).select(F.explode(some("_text")).alias("shingle"))
+               .groupBy("shingle").count().where("count > 2").toArrow())
+    common, often = counted["shingle"].to_numpy().view(np.uint64), counted["count"].to_numpy()
+    order = np.argsort(common)
+    known = texts.sparkSession.sparkContext.broadcast((common[order], often[order]))
+
+    @F.arrow_udf("struct<n:bigint,leading:array<bigint>>")
+    def leading(found: pa.Array) -> pa.Array:
+        common, often = known.value
+        sizes, out = [], []
+        for t in found:
+            own = shingles(t.as_py(), size)
+            count = np.zeros(len(own), np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, own), len(common) - 1)
+                count = np.where(common[at] == own, often[at], 0)
+            sizes.append(len(own))
+            out.append(own[np.lexsort((own, count))][:len(own) + 1 + -percent * len(own) // 100].view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(out, pa.list_(pa.int64()))], ["n", "leading"])
+
+    sets = texts.select(F.col("_id").alias("node"), leading("_text").alias("_s"))
+    if group is not None:
+        sets = sets.join(group, "node", "left")
+    else:
+        sets = sets.withColumn("component", F.col("node"))
+    placed = stored(sets.select("node", F.coalesce("component", "node").alias("component"), "_s.n",
+                                F.posexplode("_s.leading").alias("place", "shingle")), "leading-shingles")
+    largest = (placed.groupBy("shingle", "component").count().groupBy("shingle")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("several"))
+               .where("several > 1").drop("several"))
+    # What one set can still share from this place on; the smaller set of a pair needs enough of it for itself.
+    shared = stored(placed.join(largest, "shingle").select(
+        "shingle", "node", "component", "n", (F.col("n") - F.col("place")).alias("left"),
+        (F.col("component") == F.col("largest")).alias("inner")), "shared-shingles")
+    smaller = shared.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n"))
+    found = None
+    # A shingle's largest component is never joined with itself.
+    for x, y in ((smaller.where("not inner"), shared), (smaller.where("inner"), shared.where("not inner"))):
+        x, y = x.alias("x"), y.alias("y")
+        both = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                      & (F.col("x.n") <= F.col("y.n"))
+                      & ((100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))))
+        pairs = both.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        found = pairs if found is None else found.unionByName(pairs)
+    return found.distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -142,6 +219,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             .where(similar("_x", "_y")).select("a", "b"))
 
 
+def _linked(pairs: DataFrame, group: DataFrame | None, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """``group``, the components found so far, with those of ``pairs`` that are similar enough."""
+    open_ = stored(pairs, "candidates")
+    picked = 1
+    while not open_.isEmpty():
+        likeliest = F.max_by(F.struct("a", "b"), F.struct("alike", F.xxhash64("a", "b"))).alias("p")
+        best = open_.groupBy("a").agg(likeliest).unionByName(open_.groupBy(F.col("b").alias("a")).agg(likeliest))
+        chosen = open_.select("a", "b") if picked > 3 else best.select("p.*").distinct()
+        chosen = stored(chosen, "chosen")
+        found = stored(_confirmed(chosen, texts, size, percent), "confirmed")
+        group = components(found if group is None else found.unionByName(group.toDF("a", "b")))
+        rest = open_.join(chosen, ["a", "b"], "left_anti")
+        for end in ("a", "b"):
+            rest = rest.join(group.toDF(end, f"_{end}"), end, "left")
+        open_ = stored(rest.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).drop("_a", "_b"), "candidates")
+        picked += 1
+    return group
+
+
 def group_near_copies(docs: DataFrame, size: int = 4, percent: int = 80, forest: Forest = Forest(),
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row a document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
@@ -159,21 +255,11 @@ def group_near_copies(docs: DataFrame, size: int = 4, percent: int = 80, forest:
     sets = stored(_sets(texts, size, forest), "shingle-sets")
     classes = (sets.where("n > 0").groupBy("print")
                .agg(F.min("_id").alias("node"), F.first("signature").alias("signature")))
-    open_ = stored(_candidates(classes, forest, percent / 100 - 0.2), "candidates")
-    group = None
-    picked = 1
-    while not open_.isEmpty():
-        likeliest = F.max_by(F.struct("a", "b"), F.struct("alike", F.xxhash64("a", "b"))).alias("p")
-        best = open_.groupBy("a").agg(likeliest).unionByName(open_.groupBy(F.col("b").alias("a")).agg(likeliest))
-        chosen = open_.select("a", "b") if picked > 3 else best.select("p.*").distinct()
-        chosen = stored(chosen, "chosen")
-        found = stored(_confirmed(chosen, texts, size, percent), "confirmed")
-        group = components(found if group is None else found.unionByName(group.toDF("a", "b")))
-        rest = open_.join(chosen, ["a", "b"], "left_anti")
-        for end in ("a", "b"):
-            rest = rest.join(group.toDF(end, f"_{end}"), end, "left")
-        open_ = stored(rest.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).drop("_a", "_b"), "candidates")
-        picked += 1
+    close = stored(_close(classes, forest), "close")
+    likely = _weighed(close.where("a < b"), classes).where(F.col("alike") >= percent / 100 - 0.2)
+    group = _linked(likely, None, texts, size, percent)
+    crowded = stored(texts.join(close.where("a = b").select(F.col("a").alias("_id")), "_id"), "crowded")
+    group = _linked(_weighed(_sharing_rare(crowded, group, size, percent), classes), group, texts, size, percent)
     found = classes.select("print", "node")
     if group is None:
         named = found.withColumn("component", F.col("node"))
