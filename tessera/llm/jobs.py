@@ -18,6 +18,7 @@ from tessera.llm.mixing import plan_mix
 from tessera.llm.near_copies import group_near_copies
 from tessera.llm.neighbours import nearest
 from tessera.llm.packing import pack, token_pieces
+from tessera.llm.phrases import collocations
 from tessera.llm.repeats import mark_repeats
 from tessera.llm.toxicity import fit_toxicity, toxicity_score
 from tessera.llm.url_rules import judge_urls
@@ -108,3 +109,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones."""
     return mark_repeats(table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, data_dir, "documents"))
