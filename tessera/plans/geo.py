@@ -13,7 +13,13 @@ from tessera.operators import choropleth, geofence
 from tessera.plans.inputs import table
 from tessera.session import fresh_path
 from tessera.sources.files import write_parquet
-from tessera.sources.geojson import FEATURE_COLUMNS, parse_features, write_feature_lines
+from tessera.sources.geojson import (
+    FEATURE_COLUMNS,
+    parse_features,
+    read_collections,
+    write_collections,
+    write_feature_lines,
+)
 
 # The fixed geofence of the single-region check: centre, angle (degrees) and half-lengths (metres).
 SINGLE_REGION = {"lat0": 35.62, "lon0": 139.71, "theta_deg": 30.0, "a": 5000.0, "b": 2000.0}
@@ -196,6 +202,20 @@ def write_boundaries_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(F.get_json_object("value", "$.id").alias("feature_id"), F.col("value").alias("line"))
 
 
+def load_feature_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the valid features as one FeatureCollection per continent and load these
+    documents back. What can't be loaded is written to a quarantine folder."""
+    published = fresh_path(spark, "feature-collections")
+    write_collections(_features(spark, data_dir)[0], published, ["feature_no", *PROPERTIES])
+    features, bad_features, bad_documents = read_collections(spark, published)
+    bad_features.write.parquet(fresh_path(spark, "collection-features-quarantine"))
+    bad_documents.write.parquet(fresh_path(spark, "collections-quarantine"))
+    return features
+
+
+LOAD_FEATURE_COLLECTIONS_SQL = READ_BOUNDARIES_SQL
+
+
 def write_features_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid features stored as snappy Parquet, nested coordinates included, and read back."""
     features, _ = _features(spark, data_dir)

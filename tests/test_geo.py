@@ -21,6 +21,7 @@ CASES = [
     (G.region_hit_counts, G.REGION_HIT_COUNTS_SQL),
     (G.region_daily_series, G.REGION_DAILY_SERIES_SQL),
     (G.read_boundaries, G.READ_BOUNDARIES_SQL),
+    (G.load_feature_collections, G.LOAD_FEATURE_COLLECTIONS_SQL),
     (G.write_features_parquet, G.WRITE_FEATURES_PARQUET_SQL),
     (G.random_area_values, G.RANDOM_AREA_VALUES_SQL),
     (G.attach_area_values, G.ATTACH_AREA_VALUES_SQL),

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import json
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.calendar import utc_text
 from tessera.operators.joins import join_with_strategy
 from tessera.sources import files
-from tessera.sources.geojson import parse_features
+from tessera.sources.geojson import parse_features, read_collections, write_collections
 
 
 @pytest.fixture(params=["UTC", "America/New_York", "Asia/Tokyo"])
@@ -44,3 +48,35 @@ def test_features_need_one_whole_object(spark):
 def test_oversized_broadcast_is_an_error(spark):
     with pytest.raises(ValueError, match="too many to broadcast"):
         join_with_strategy(spark.range(3), spark.range(9), ["id"], "inner", "broadcast", max_broadcast_rows=5)
+
+
+def test_collections_load_past_a_bad_document(spark, scratch):
+    """Documents and features here are made up, some of them broken on purpose."""
+    point = '{"type":"Feature","id":"a","properties":{"feature_no":%d,"name":"x","pop_est":3},"geometry":null}'
+    documents = {
+        "good.json": '{"features" : [\n' + point % 1 + " ,\n" + point % 2 + '], "type":\n"FeatureCollection"}',
+        "empty.json": '{"type":"FeatureCollection","features":[]}',
+        "inner.json": '{"type":"FeatureCollection","features":[' + point % 3 + ',{"type":"Other"}]}',
+        "feature.json": point % 4,
+        "cut.json": '{"type":"FeatureCollection","features":[' + point % 5,
+        "text.json": "no json",
+    }
+    for name, text in documents.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    features, bad_features, bad_documents = read_collections(spark, scratch)
+    assert sorted((r.feature_no, r.feature_id, r.pop_est) for r in features.collect()) == [(n, "a", 3) for n in (1, 2, 3)]
+    assert [r.feature_json for r in bad_features.collect()] == ['{"type":"Other"}']
+    assert {os.path.basename(r.file) for r in bad_documents.collect()} == {"feature.json", "cut.json", "text.json"}
+
+
+def test_each_group_becomes_one_valid_document(spark, scratch):
+    rows = [(i, f"f{i}", ["Asia", "Europe", None, ""][i % 4]) for i in range(40)]
+    features = spark.createDataFrame(rows, "feature_no long, feature_id string, continent string").withColumns(
+        {"geometry_type": F.lit(None).cast("string"), "coordinates": F.lit(None).cast("array<array<array<array<double>>>>")})
+    path = os.path.join(scratch, "out")
+    write_collections(features.repartition(5), path, ["feature_no", "continent"])
+    documents = [json.load(open(f, encoding="utf-8")) for f in glob.glob(os.path.join(path, "*", "part-*"))]
+    assert sorted(len(d["features"]) for d in documents) == [10, 10, 20]
+    assert all([f["properties"]["feature_no"] for f in d["features"]] == sorted(f["properties"]["feature_no"] for f in d["features"])
+               for d in documents)
