@@ -1,17 +1,19 @@
 """Tree-model jobs on housing and cars: fits, scores, importances, boosting
 curves, early stopping, named pipelines, grid, nested and random searches, trial
-logs and end-to-end workflows. Every fit is an MLlib job over the cluster."""
+logs and end-to-end workflows. Single models are fitted by MLlib, boosted searches in shared passes."""
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+import numpy as np
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import boosting, models, tuning
 from tessera.operators import features as prep
-from tessera.operators import models, tuning
 from tessera.operators.ranking import assign_folds, fold_by_bounds, nested_bounds, sample_exact
 from tessera.operators.relational import complement
 from tessera.plans.cars import cars_split, parsed_cars
@@ -41,12 +43,6 @@ def _boost(**kw) -> models.Pipeline:
     return models.prepared(models.boosted(label="target", seed=SEED, **kw), FEATURES)
 
 
-def _boost_maps(pipeline, settings: list[dict]) -> list[dict]:
-    gbt = pipeline.getStages()[-1]
-    return [{gbt.stepSize: s["learning_rate"], gbt.maxDepth: s["max_depth"], gbt.subsamplingRate: s["row_share"],
-             gbt.featureSubsetStrategy: models._share(s["col_share"])} for s in settings]
-
-
 def _fitted_boost(spark: SparkSession, data_dir: str):
     df = housing_split(spark, data_dir)
     return df, _boost().fit(df.where(F.col("split") == "train"))
@@ -79,30 +75,33 @@ def boosting_eval_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "eval_set string, metric string, iteration int, value double")
 
 
-def fit_early_stopped(spark: SparkSession, data_dir: str, max_rounds: int = 200, patience: int = 10) -> DataFrame:
-    """Boost until validation RMSE has not improved for ``patience`` rounds.
+PLAIN_BOOST = {"learning_rate": 0.1, "max_depth": 3, "row_share": 1.0, "col_share": 1.0}
 
-    Trees are added in a fixed order, so a longer fit starts with the trees of a
-    shorter one: the round budget doubles until the stop is seen, and the
-    per-round curves come from MLlib's evaluation of the fitted ensemble.
-    """
-    df = housing_three_way(spark, data_dir)
-    train = df.where(F.col("split") == "train")
-    budget = min(25, max_rounds)
-    while True:
-        model = _boost(rounds=budget).fit(train)
-        gbt, ready = models.boosted_stage(model), models.prepare_only(model)
-        valid = ready.transform(df.where(F.col("split") == "validation"))
-        rmse = [math.sqrt(v) for v in gbt.evaluateEachIteration(valid, "squared")]
-        best, run = models.stop_by_patience(rmse, patience)
-        if run < budget or budget >= max_rounds:
-            break
-        budget = min(budget * 2, max_rounds)
-    test = ready.transform(df.where(F.col("split") == "test"))
-    test_mse = gbt.evaluateEachIteration(test, "squared")[best - 1]
-    var = test.agg(F.var_pop("target")).first()[0]
-    test_r2 = 1.0 - test_mse / var if var else (1.0 if test_mse == 0 else 0.0)
-    return spark.createDataFrame([(best, run, rmse[best - 1], test_r2)],
+
+def _valid_curves(history: np.ndarray) -> dict[str, np.ndarray]:
+    """RMSE and MAE on the validation rows, by round and fit."""
+    n, squared, absolute = np.moveaxis(history[:, :, boosting.VALID, :3], -1, 0)
+    return {"rmse": np.sqrt(squared / n), "mae": absolute / n}
+
+
+def _stopped(curves: list[np.ndarray], patience: int) -> list[bool]:
+    """For each fit, whether none of its curves had a new minimum in the last ``patience`` rounds."""
+    return [all(len(c) - models.stop_by_patience(c[:, fit], patience)[0] >= patience for c in curves)
+            for fit in range(curves[0].shape[1])]
+
+
+def fit_early_stopped(spark: SparkSession, data_dir: str, max_rounds: int = 200, patience: int = 10) -> DataFrame:
+    """Boost round by round until validation RMSE has not improved for ``patience``
+    rounds; the test score is that of the best round."""
+    split = F.col("split")
+    roles = F.when(split == "train", boosting.FIT).when(split == "validation", boosting.VALID).otherwise(boosting.HELD)
+    _, history = boosting.boost(housing_three_way(spark, data_dir), FEATURES, "target", "house_id", [roles],
+                                [(PLAIN_BOOST, 0)], max_rounds, SEED,
+                                lambda h: _stopped([_valid_curves(h)["rmse"]], patience))
+    rmse = _valid_curves(history)["rmse"][:, 0]
+    best, run = models.stop_by_patience(rmse, patience)
+    test_r2 = float(boosting.r2(history[best - 1])[0, boosting.HELD])
+    return spark.createDataFrame([(best, run, float(rmse[best - 1]), test_r2)],
                                  "best_round int, rounds_run int, best_valid_rmse double, test_r2 double")
 
 
@@ -156,36 +155,70 @@ def _ranked_candidates(spark: SparkSession, settings: list[dict], scores: list[f
                                        "mean_r2 double, rank int, is_best boolean")
 
 
+def _held_out(fold: str, k: int) -> list[Column]:
+    """Roles of the rows in ``k`` folds: each fold is held out once."""
+    return [F.when(F.col(fold) == i, boosting.HELD).otherwise(boosting.FIT) for i in range(k)]
+
+
 def grid_search_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 72 boosted settings cross-validated on three contiguous folds of the
-    training rows (imputation fitted inside each fold); the best is refitted."""
+    training rows, features filled with the means of each fold's own training rows.
+    The best is fitted on all training rows and stored."""
     train = housing_split(spark, data_dir).where(F.col("split") == "train")
-    folded = assign_folds(train, 3, ["house_id"]).cache()
+    folded = assign_folds(train, 3, ["house_id"])
     settings = tuning.grid(BOOST_GRID)
-    pipe = _boost()
-    scores, _best = tuning.grid_search(pipe, folded, _boost_maps(pipe, settings), "fold", 3, "target")
+    scores, best = boosting.cross_validate(folded, FEATURES, "target", "house_id", _held_out("fold", 3), settings, seed=SEED)
+    best.table(spark).write.parquet(fresh_path(spark, "boosted-model"))
     return _ranked_candidates(spark, settings, scores)
 
 
 def nested_cv_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 27-setting search scored by five outer folds, three inner folds each."""
+    """The 27-setting search scored by five outer folds, three inner folds each. The
+    searches and the refits of all outer folds grow together."""
     df = housing(spark, data_dir)
     outer_b, inner_b = nested_bounds(df, "house_id", 5, 3)
-    ranked = df.withColumn("outer", fold_by_bounds("house_id", outer_b)).cache()
+    outer = fold_by_bounds("house_id", outer_b)
+    roles = []
+    for o in range(5):
+        inner = fold_by_bounds("house_id", inner_b[o])
+        roles += [F.when(outer != o, F.when(inner == i, boosting.HELD).otherwise(boosting.FIT)) for i in range(3)]
+        roles.append(F.when(outer == o, boosting.HELD).otherwise(boosting.FIT))
     settings = tuning.grid(NESTED_GRID)
+    fits = [(s, fold) for s in settings for fold in range(len(roles))]
+    _, sums = boosting.boost(df, FEATURES, "target", "house_id", roles, fits, rounds=20, seed=SEED)
+    scores = boosting.r2(sums[-1])[:, boosting.HELD].reshape(len(settings), 5, 4)
     rows = []
     for o in range(5):
-        inner = ranked.where(F.col("outer") != o).withColumn("inner", fold_by_bounds("house_id", inner_b[o]))
-        pipe = _boost()
-        scores, best = tuning.grid_search(pipe, inner, _boost_maps(pipe, settings), "inner", 3, "target")
-        pick = settings[max(range(len(settings)), key=lambda i: (scores[i], -i))]
-        outer_r2 = models.r2_on(best.transform(ranked.where(F.col("outer") == o)), "target")
-        rows.append((o, int(pick["max_depth"]), float(pick["row_share"]), float(pick["col_share"]), outer_r2))
-    ranked.unpersist()
+        best = int(scores[:, o, :3].mean(axis=1).argmax())
+        pick = settings[best]
+        rows.append((o, int(pick["max_depth"]), float(pick["row_share"]), float(pick["col_share"]), float(scores[best, o, 3])))
     return spark.createDataFrame(rows, "outer_fold int, max_depth int, row_share double, col_share double, "
                                        "outer_r2 double")
 
 
+def cv_early_stopped(spark: SparkSession, data_dir: str, max_rounds: int = 500, patience: int = 10) -> DataFrame:
+    """Five-fold scores of boosted trees that stop once validation RMSE, or MAE, has not
+    improved for ``patience`` rounds. Each fold grows round by round until both metrics have
+    stopped, so nothing is fitted twice. The models, cut to their best rounds, are stored."""
+    df = housing_three_way(spark, data_dir)
+    folded = assign_folds(df.where(F.col("split") == "train"), 5, ["house_id"])
+    rows = folded.unionByName(df.where(F.col("split") == "validation").withColumn("fold", F.lit(None).cast("int")))
+    roles = [F.when(F.col("fold").isNull(), boosting.VALID).otherwise(role) for role in _held_out("fold", 5)]
+    fitted, history = boosting.boost(rows, FEATURES, "target", "house_id", roles,
+                                     [(PLAIN_BOOST, fold) for fold in range(5)], max_rounds, SEED,
+                                     lambda h: _stopped(list(_valid_curves(h).values()), patience))
+    scores, result, kept = boosting.r2(history), [], []
+    for metric, curve in _valid_curves(history).items():
+        for fold, model in enumerate(fitted):
+            best, run = models.stop_by_patience(curve[:, fold], patience)
+            train, held = scores[best - 1, fold, [boosting.FIT, boosting.HELD]].tolist()
+            result.append((metric, fold, best, run, float(curve[best - 1, fold]), train, held))
+            kept.append(model.table(spark, best).withColumns({"metric": F.lit(metric), "fold": F.lit(fold)}))
+    reduce(DataFrame.unionByName, kept).write.parquet(fresh_path(spark, "early-stopped-models"))
+    return spark.createDataFrame(result, "metric string, fold int, best_round int, rounds_run int, valid_value double, "
+                                         "train_r2 double, test_r2 double")
+
+
 def _forest_maker(s: dict):
     return models.prepared(models.forest(s["trees"], s["features"], s["max_depth"], s["min_split"],
                                          s["min_leaf"], s["bootstrap"], SEED, label="target"), FEATURES)
@@ -271,17 +304,13 @@ def mpg_regression_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed_cars(spark, data_dir)[1].write.saveAsTable(f"{db}.quarantined_lines")
     train = df.where(F.col("split") == "train")
     test = df.where(F.col("split") == "test")
-    folded = assign_folds(train, 3, ["line_no"]).cache()
-    pipe = _car_pipeline(names)
+    folded = assign_folds(train, 3, ["line_no"])
     settings = tuning.grid(BOOST_GRID)
-    gbt = pipe.steps[-1][1]
-    maps = [{gbt.stepSize: s["learning_rate"], gbt.maxDepth: s["max_depth"], gbt.subsamplingRate: s["row_share"],
-             gbt.featureSubsetStrategy: models._share(s["col_share"])} for s in settings]
-    scores, best_model = tuning.grid_search(pipe.pipeline, folded, maps, "fold", 3, "mpg")
+    scores, best = boosting.cross_validate(folded, names, "mpg", "line_no", _held_out("fold", 3), settings, seed=SEED)
     _ranked_candidates(spark, settings, scores).write.saveAsTable(f"{db}.candidates")
-    best_model.write().save(fresh_path(spark, "mpg-model"))
+    best.table(spark).write.saveAsTable(f"{db}.model")
     i = max(range(len(settings)), key=lambda j: (scores[j], -j))
-    test_r2 = models.r2_on(best_model.transform(test), "mpg")
+    test_r2 = models.r2_on(test.withColumn("prediction", best.prediction()), "mpg")
     row = (parsed_rows, bad, train.count(), test.count(), float(settings[i]["learning_rate"]),
            int(settings[i]["max_depth"]), float(scores[i]), test_r2)
     return spark.createDataFrame([row], "parsed_rows bigint, quarantined_lines bigint, train_rows bigint, "

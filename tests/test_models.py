@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import models, svr, tuning
 from tessera.operators.models import NamedPipeline, stop_by_patience
+from tessera.plans import models as P
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +130,20 @@ def test_only_rejected_settings_count_as_failed(spark):
     assert None not in good and rejected == [None, None]
     with pytest.raises(KeyError):
         tuning.fold_scores(make, rows, [{}], "fold", 2, "y")
+
+
+def test_early_stopping_keeps_its_laws(spark, sf001):
+    rows = P.cv_early_stopped(spark, sf001, max_rounds=45, patience=4).collect()
+    assert {(r.metric, r.fold) for r in rows} == {(m, f) for m in ("rmse", "mae") for f in range(5)}
+    assert all(r.rounds_run == min(45, r.best_round + 4) for r in rows)
+    assert all(r.train_r2 > r.test_r2 for r in rows) and sum(r.test_r2 for r in rows) / 10 >= 0.5
+
+
+def test_grid_search_ranks_every_setting(spark, sf001, monkeypatch):
+    monkeypatch.setattr(P, "BOOST_GRID", {"learning_rate": [0.05, 0.1], "max_depth": [2, 3], "row_share": [0.9],
+                                          "col_share": [0.7, 1.0]})
+    rows = P.grid_search_boosted(spark, sf001).collect()
+    assert len({r[:4] for r in rows}) == 8 and sorted(r["rank"] for r in rows) == list(range(1, 9))
+    assert [r.mean_r2 for r in sorted(rows, key=lambda r: r["rank"])] == sorted((r.mean_r2 for r in rows), reverse=True)
+    assert [r["rank"] for r in rows if r.is_best] == [1]
+    assert rows == P.grid_search_boosted(spark, sf001).collect()
