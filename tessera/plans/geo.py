@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import random_int, utc_date
 from tessera.functions.geo import in_ellipse, in_rectangle
-from tessera.operators import choropleth, geofence
+from tessera.operators import choropleth, geofence, visits
 from tessera.plans.inputs import table
 from tessera.session import fresh_path
 from tessera.sources.files import write_parquet
@@ -158,6 +158,27 @@ def approx_region_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
         F.approx_count_distinct("series_id", 0.01).alias("series_est"))
 
 
+def region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' visits to every valid geofence: when it came, was last inside and was next seen outside."""
+    return visits.region_visits(table(spark, data_dir, "readings"), table(spark, data_dir, "regions"))
+
+
+REGION_VISITS_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ts, reading_id) AS place
+           FROM (SELECT DISTINCT reading_id, series_id, ts FROM readings
+                 WHERE ts IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon))),
+     i AS (SELECT p.*, m.region_id,
+                  place - row_number() OVER (PARTITION BY p.series_id, m.region_id ORDER BY place) AS run
+           FROM p JOIN ({MATCH_PAIRS_SQL}) m USING (reading_id)
+           WHERE in_rectangle AND (shape <> 'ellipse' OR in_ellipse)),
+     v AS (SELECT series_id, region_id, min(ts) AS entered_at, max(ts) AS last_inside_at, count(*) AS readings,
+                  max(place) AS place FROM i GROUP BY series_id, region_id, run)
+SELECT v.series_id, region_id, CAST(row_number() OVER (PARTITION BY v.series_id, region_id ORDER BY v.place) AS INTEGER) AS visit,
+       entered_at, last_inside_at, readings, p.ts AS left_at
+FROM v LEFT JOIN p ON p.series_id = v.series_id AND p.place = v.place + 1
+"""
+
+
 # -- GeoJSON features ------------------------------------------------------------------
 
 def _features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,7 @@ from tessera.functions import utc_date, utc_text
 from tessera.operators import joins, relational, sampling
 from tessera.operators.ranking import with_position
 from tessera.operators.cleaning import clean_readings
+from tessera.operators.daily import daily_values
 from tessera.plans.inputs import table
 from tessera.session import fresh_database
 from tessera.sources import catalog
@@ -371,6 +372,27 @@ FROM readings
 """
 
 
+# -- daily series ----------------------------------------------------------------------
+
+def series_daily_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series as one row a day without gaps: readings, median value, and the value carried forward."""
+    r = _readings(spark, data_dir).select("reading_id", "series_id", "ts", "value1").dropDuplicates(["reading_id"])
+    return daily_values(r)
+
+
+SERIES_DAILY_VALUES_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, series_id, CAST(timezone('UTC', ts) AS DATE) AS date, value1
+           FROM readings WHERE ts IS NOT NULL),
+     d AS (SELECT series_id, date, count(*) AS readings, median(value1) FILTER (NOT isnan(value1)) AS value
+           FROM r GROUP BY ALL),
+     c AS (SELECT series_id, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+           FROM r GROUP BY series_id)
+SELECT series_id, date, coalesce(readings, 0) AS readings, value,
+       last_value(value IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY date) AS filled
+FROM c LEFT JOIN d USING (series_id, date)
+"""
+
+
 # -- sketches --------------------------------------------------------------------------
 
 def approx_series_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

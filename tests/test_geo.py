@@ -20,6 +20,7 @@ CASES = [
     (G.match_regions, G.MATCH_REGIONS_SQL),
     (G.region_hit_counts, G.REGION_HIT_COUNTS_SQL),
     (G.region_daily_series, G.REGION_DAILY_SERIES_SQL),
+    (G.region_visits, G.REGION_VISITS_SQL),
     (G.read_boundaries, G.READ_BOUNDARIES_SQL),
     (G.load_feature_collections, G.LOAD_FEATURE_COLLECTIONS_SQL),
     (G.write_features_parquet, G.WRITE_FEATURES_PARQUET_SQL),

@@ -31,6 +31,7 @@ CASES = [
     (R.join_clustered_readings, R.JOIN_CLUSTERED_READINGS_SQL),
     (R.join_series_summary_strategies, R.JOIN_SERIES_SUMMARY_STRATEGIES_SQL),
     (R.ingest_readings, R.INGEST_READINGS_SQL),
+    (R.series_daily_values, R.SERIES_DAILY_VALUES_SQL),
 ]
 
 
