@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import random_int, utc_date
 from tessera.functions.geo import in_ellipse, in_rectangle
-from tessera.operators import choropleth, geofence, visits
+from tessera.operators import choropleth, geofence, polygons, visits
 from tessera.plans.inputs import table
 from tessera.session import fresh_path
 from tessera.sources.files import write_parquet
@@ -310,6 +310,40 @@ FROM k
 """
 
 
+def readings_per_area_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and series inside every map feature, classed for a choropleth map."""
+    features = _features(spark, data_dir)[0].select("feature_no", "feature_id", "coordinates")
+    points = _distinct_readings(spark, data_dir).select("reading_id", "series_id", "lat", "lon")
+    inside = polygons.points_in_features(points, features, "reading_id", carry=("series_id",))
+    counts = inside.groupBy("feature_no").agg(F.count(F.lit(1)).alias("readings"), F.countDistinct("series_id").alias("series"))
+    whole = (features.join(counts, "feature_no", "left")
+             .select("feature_no", "feature_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("readings", "series")]).checkpoint())
+    return choropleth.classify_counts(whole, "readings")
+
+
+READINGS_PER_AREA_MAP_SQL = f"""
+WITH f AS ({READ_BOUNDARIES_SQL}),
+     polygons AS (SELECT feature_no, unnest(range(len(coordinates))) AS polygon, unnest(coordinates) AS rings FROM f),
+     rings AS (SELECT feature_no, polygon, unnest(range(len(rings))) AS ring, unnest(rings) AS points FROM polygons),
+     places AS (SELECT feature_no, polygon, ring, points, unnest(range(1, len(points))) AS i FROM rings),
+     edges AS (SELECT feature_no, polygon, ring, points[i][1] AS xa, points[i][2] AS ya,
+                      points[i + 1][1] AS xb, points[i + 1][2] AS yb FROM places),
+     p AS (SELECT DISTINCT reading_id, series_id, lat AS y, lon + turn AS x
+           FROM readings, (VALUES (-360), (0), (360)) AS t(turn) WHERE NOT isnan(lat) AND NOT isnan(lon)),
+     odd AS (SELECT feature_no, polygon, ring, reading_id, series_id, x FROM p JOIN edges
+             ON (ya <= y) <> (yb <= y) AND x < xa + (y - ya) * (xb - xa) / (yb - ya)
+             GROUP BY ALL HAVING count(*) % 2 = 1),
+     inside AS (SELECT feature_no, reading_id, series_id FROM odd GROUP BY feature_no, polygon, reading_id, series_id, x
+                HAVING max(ring) = 0),
+     n AS (SELECT feature_no, feature_id, count(DISTINCT reading_id) AS readings, count(DISTINCT series_id) AS series
+           FROM f LEFT JOIN inside USING (feature_no) GROUP BY feature_no, feature_id),
+     k AS (SELECT *, CAST(CASE WHEN max(readings) OVER () = min(readings) OVER () THEN 1 ELSE
+                  least(6, 1 + 6 * (readings - min(readings) OVER ()) // (max(readings) OVER () - min(readings) OVER ())) END
+                  AS INTEGER) AS class FROM n)
+SELECT feature_no, feature_id, readings, series, class, {list(choropleth.PALETTE)}[class] AS color FROM k
+"""
+
+
 def choropleth_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map-ready layer: parsed features (invalid rows quarantined), current
     values attached and classed, written as GeoJSON one Feature per line; the

@@ -11,6 +11,7 @@ import pytest
 from tessera.functions.geo import in_ellipse, in_rectangle, local_xy, rotate_xy
 from tessera.operators import choropleth
 from tessera.operators.geofence import match_regions
+from tessera.operators.polygons import points_in_features
 from tessera.plans import geo as G
 from tests.oracle import assert_same, duck
 
@@ -21,6 +22,7 @@ CASES = [
     (G.region_hit_counts, G.REGION_HIT_COUNTS_SQL),
     (G.region_daily_series, G.REGION_DAILY_SERIES_SQL),
     (G.region_visits, G.REGION_VISITS_SQL),
+    (G.readings_per_area_map, G.READINGS_PER_AREA_MAP_SQL),
     (G.read_boundaries, G.READ_BOUNDARIES_SQL),
     (G.load_feature_collections, G.LOAD_FEATURE_COLLECTIONS_SQL),
     (G.write_features_parquet, G.WRITE_FEATURES_PARQUET_SQL),
@@ -105,3 +107,17 @@ def test_layer_lines_parse(spark, sf001):
     assert len(layer) == len(classes)
     for r in layer:
         assert r["class"] == classes[r.feature_id]["class"] and r.color == classes[r.feature_id].color
+
+
+def test_points_in_holes_and_past_180(spark):
+    def box(west, south, east, north):
+        return [[west, south], [east, south], [east, north], [west, north], [west, south]]
+    features = spark.createDataFrame([
+        (1, [[box(-170.0, -80.0, 170.0, 80.0), box(0.0, 0.0, 10.0, 10.0), box(5.0, 5.0, 20.0, 20.0)]]),
+        (2, [[box(175.0, 0.0, 190.0, 10.0)], [box(178.0, 5.0, 181.0, 8.0)]]),
+        (3, [[box(2.0, 2.0, 2.001, 2.001)]]), (4, None), (5, [])],
+        "feature_no long, coordinates array<array<array<array<double>>>>")
+    points = [(1, 1.0, -5.0), (2, 2.0005, 2.0005), (3, 7.0, 7.0), (4, 6.0, -179.5), (5, 6.0, 179.5), (6, None, 1.0),
+              (7, float("nan"), 1.0), (8, 15.0, 15.0), (9, -79.0, 169.0), (10, 6.0, -169.0)]
+    found = points_in_features(spark.createDataFrame(points, "id long, lat double, lon double"), features, "id")
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (1, 9), (1, 10), (2, 4), (2, 5), (3, 2)]
