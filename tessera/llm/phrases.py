@@ -2,9 +2,13 @@
 
 Counting goes by partitioning: a phrase that is frequent in the whole corpus has to be
 frequent in at least one shard, measured by the shard's share of all words. So each
-shard is mined completely at its own lowered support, the phrases found anywhere are
-united, and only these are then counted exactly in every shard. Lengths take turns: a
-phrase can only be frequent if the phrases one word shorter inside it are.
+shard is mined completely at its own lowered support, the phrases found are united, and
+only these are then counted exactly in every shard. Lengths take turns: a phrase can only
+be frequent if the phrases one word shorter inside it are.
+
+A shard's support is 2 or, if its share of the support is less than that, 1: it leaves out
+at most the phrases that it holds once. So the union also tells how often a phrase can occur
+at most, and drops those that stay below the support even so.
 
 Texts are read once. A shard keeps its words as numbers, which stand for 64-bit hashes of
 language and word; a phrase is known by the hashes of its words in order. Which phrases
@@ -20,6 +24,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +35,8 @@ from tessera.llm.words import LOWER, UPPER
 
 #: Words that a task gathers before it closes a shard. Documents are never cut.
 SHARD_WORDS = 4_000_000
+#: Places of a shard that are looked up together, so that only what is left takes memory.
+PLACES_AT_ONCE = 500_000
 FILTER_BITS = 26
 WORD_BYTES = 8
 #: Ends a piece. No UTF-8 text holds this byte.
@@ -56,17 +63,22 @@ class _Numbers(dict):
 def _shard(words: dict[str, _Numbers], texts: list[np.ndarray]) -> pa.RecordBatch:
     """One row: the shard's words with their counts and hashes, and its texts as word numbers."""
     numbers = np.concatenate(texts)
-    named = sorted((i, lang, word) for lang, known in words.items() for word, i in known.items() if i)
-    counts = np.bincount(numbers, minlength=len(named) + 1)[1:]
-    seeds = {lang: xxh64_intdigest(lang.encode(), 42) for lang in words}
-    hashes = np.array([0] + [xxh64_intdigest(word, seeds[lang]) for _, lang, word in named], np.uint64)
-    vocabulary = pa.StructArray.from_arrays(
-        [pa.array([lang for _, lang, _ in named], pa.string()), pa.array([w.decode() for *_, w in named], pa.string()),
-         pa.array(counts, pa.int64())], ["lang", "word", "n"])
-    columns = {"n": pa.array([int(counts.sum())], pa.int64()),
-               "vocabulary": pa.ListArray.from_arrays(pa.array([0, len(named)], pa.int32()), vocabulary),
-               "hashes": pa.array([hashes.tobytes()]), "numbers": pa.array([numbers.tobytes()])}
-    return pa.RecordBatch.from_pydict(columns)
+    texts.clear()
+    counts = np.bincount(numbers)
+    hashes, vocabulary = np.zeros(len(counts), np.uint64), []
+    for lang, known in words.items():
+        del known[BREAK]
+        own, seed = np.fromiter(known.values(), np.int64, len(known)), xxh64_intdigest(lang.encode(), 42)
+        hashes[own] = np.fromiter((xxh64_intdigest(word, seed) for word in known), np.uint64, len(known))
+        vocabulary.append(pa.StructArray.from_arrays(
+            [pa.repeat(lang, len(known)), pa.array(list(known), pa.binary()).cast(pa.string()), pa.array(counts[own], pa.int64())],
+            ["lang", "word", "n"]))
+        known.clear()
+    named = pa.concat_arrays(vocabulary)
+    return pa.RecordBatch.from_pydict({
+        "n": pa.array([int(counts[1:].sum())], pa.int64()),
+        "vocabulary": pa.ListArray.from_arrays(pa.array([0, len(named)], pa.int32()), named),
+        "hashes": pa.array([hashes.tobytes()]), "numbers": pa.array([zstandard.compress(numbers.tobytes(), 1)])})
 
 
 def _shards(shard_words: int) -> Callable[[Batches], Batches]:
@@ -87,12 +99,11 @@ def _shards(shard_words: int) -> Callable[[Batches], Batches]:
     return gather
 
 
-def _phrase_numbers(hashes: np.ndarray, length: int) -> np.ndarray:
+def _phrase_numbers(hashes: np.ndarray, numbers: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit number for the phrase of ``length`` words at each place; a word's is its hash."""
-    places = max(len(hashes) - length + 1, 0)
-    found = hashes[:places]
+    found = hashes[numbers[places]]
     for i in range(1, length):
-        found = (found ^ (found >> _SHIFT) ^ hashes[i:places + i]) * _FACTOR
+        found = (found ^ (found >> _SHIFT) ^ hashes[numbers[places + i]]) * _FACTOR
     return found
 
 
@@ -116,34 +127,44 @@ def count_places(numbers: np.ndarray, places: np.ndarray, length: int) -> tuple[
     return places[first], counts
 
 
-def _mine(shards: DataFrame, length: int, shorter: Broadcast, least: Callable[[int], int],
-          wanted: Broadcast | None = None) -> DataFrame:
+def _mine(shards: DataFrame, length: int, shorter: Broadcast, wanted: Broadcast | None = None) -> DataFrame:
     """Phrases of ``length`` words in each shard, with their counts there: ``phrase``, ``number``, ``a``.
 
-    A phrase needs shorter phrases found in ``shorter``, its own bit in ``wanted`` if that
-    is given, and ``least(words of the shard)`` occurrences in the shard.
+    A phrase needs its two shorter parts in ``shorter``. Then either all phrases in ``wanted``
+    are counted, or all that have the shard's own ``least`` count; these have no ``phrase``.
     """
+    def fitting(numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Places of phrases within a piece that have the bits they need."""
+        found = [np.zeros(0, np.int32)]
+        for start in range(0, len(numbers) - length + 1, PLACES_AT_ONCE):
+            places = np.arange(start, min(start + PLACES_AT_ONCE, len(numbers) - length + 1), dtype=np.int32)
+            for i in range(length):
+                places = places[numbers[places + i] != 0]
+            for first in (0, 1):
+                places = places[_is_set(shorter.value, _phrase_numbers(hashes, numbers, places + first, length - 1))]
+            if wanted:
+                places = places[_is_set(wanted.value, _phrase_numbers(hashes, numbers, places, length))]
+            found.append(places)
+        return np.concatenate(found)
+
     def mine(batches: Batches) -> Batches:
         for batch in batches:
-            for n, keys, words in zip(*(batch[c].to_pylist() for c in ("n", "hashes", "numbers"))):
-                numbers = np.frombuffer(words, np.int32)
-                hashes = np.frombuffer(keys, np.uint64)[numbers]
-                phrases = _phrase_numbers(hashes, length)
-                parts = _is_set(shorter.value, _phrase_numbers(hashes, length - 1))
-                fits = parts[:-1] & parts[1:]
-                for i in range(length):
-                    fits &= numbers[i:len(fits) + i] != 0
+            for least, keys, words in zip(*(batch[c].to_pylist() for c in ("least", "hashes", "numbers"))):
+                numbers, hashes = np.frombuffer(zstandard.decompress(words), np.int32), np.frombuffer(keys, np.uint64)
+                places, counts = count_places(numbers, fitting(numbers, hashes), length)
                 if wanted:
-                    fits &= _is_set(wanted.value, phrases)
-                places, counts = count_places(numbers, np.flatnonzero(fits), length)
-                often = counts >= least(n)
-                places, counts = places[often], counts[often]
-                found = hashes[places[:, None] + np.arange(length)].astype(">u8")
+                    found = hashes[numbers[places[:, None] + np.arange(length)]].astype(">u8")
+                    names = pa.array([p.tobytes() for p in found], pa.binary())
+                else:
+                    often = counts >= least
+                    places, counts = places[often], counts[often]
+                    names = pa.nulls(len(places), pa.binary())
                 yield pa.RecordBatch.from_pydict({
-                    "phrase": pa.array([p.tobytes() for p in found], pa.binary()),
-                    "number": pa.array(phrases[places].view(np.int64)), "a": pa.array(counts, pa.int64())})
+                    "phrase": names, "number": pa.array(_phrase_numbers(hashes, numbers, places, length).view(np.int64)),
+                    "a": pa.array(counts, pa.int64()), "least": pa.array(np.full(len(places), least), pa.int64())})
 
-    return shards.select("n", "hashes", "numbers").mapInArrow(mine, "phrase binary, number long, a long")
+    return (shards.select("least", "hashes", "numbers")
+            .mapInArrow(mine, "phrase binary, number long, a long, least long"))
 
 
 def _bits(phrases: DataFrame) -> Broadcast:
@@ -159,15 +180,21 @@ def _bits(phrases: DataFrame) -> Broadcast:
 def _frequent(shards: DataFrame, words: DataFrame, support: int, longest: int) -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``support`` times or more: ``phrase``, ``a``."""
     total = shards.agg(F.sum("n")).first()[0] or 1
+    least = F.least(F.lit(2), F.greatest(F.lit(1), F.expr(f"{support} * n div {total}")))
+    shards = shards.withColumn("least", least.cast("long"))
+    unseen = shards.agg(F.sum(F.col("least") - 1)).first()[0] or 0
     found = [words.select("phrase", "number", "a")]
     for length in range(2, longest + 1):
         shorter = _bits(found[-1])
-        somewhere = _bits(_mine(shards, length, shorter, lambda n: -(-support * n // total)))
-        counted = _mine(shards, length, shorter, lambda n: 1, somewhere).groupBy("phrase").agg(
+        # A shard that doesn't name a phrase may still hold it least - 1 times.
+        at_most = (_mine(shards, length, shorter).groupBy("number")
+                   .agg((F.sum(F.col("a") - F.col("least") + 1) + unseen).alias("a")))
+        possible = _bits(at_most.where(F.col("a") >= support))
+        counted = _mine(shards, length, shorter, possible).groupBy("phrase").agg(
             F.any_value("number").alias("number"), F.sum("a").alias("a"))
         found.append(stored(counted.where(F.col("a") >= support), "phrases"))
         shorter.destroy()
-        somewhere.destroy()
+        possible.destroy()
     return reduce(DataFrame.unionByName, found).select("phrase", "a")
 
 
