@@ -116,6 +116,10 @@ def _read_names(given: np.ndarray, half: int, reach: int) -> tuple[np.ndarray, n
     return np.concatenate(own), np.concatenate(out)
 
 
+#: Stands for a missing document id, behind all others.
+NO_ID = (1 << 63) - 1
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents packed into compressed blocks with a number of their own."""
     number, ids, texts, size = TaskContext.get().partitionId() << 33, [], [], 0
@@ -180,14 +184,14 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
     A byte is removed when a string of ``length`` bytes around it also starts in a
     document with a smaller id. Strings are judged on the given texts and never cross
     documents. Null and empty texts have no bytes; rows that repeat an id don't count
-    as earlier than each other. ``with_text`` adds ``text_hash`` (xxhash64 of the given
+    as earlier than each other, and rows without an id come after all others. ``with_text`` adds ``text_hash`` (xxhash64 of the given
     text) and ``kept_text``, in which characters that lost a byte are left out.
     """
     spark = docs.sparkSession
     half = length // 2 - 1
     reach = length - half
     wide = length + reach
-    blocks = stored(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary")).mapInArrow(
+    blocks = stored(docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)), F.col(text).cast("binary")).mapInArrow(
         _blocks, "block long, bytes long, ids binary, ends binary, data binary"), "text-blocks")
     size = blocks.agg(F.sum("bytes")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (48 << 20) + 1)
@@ -333,6 +337,7 @@ def mark_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text
     extra = ", given binary, kept_text string" if with_text else ""
     out = blocks.join(answers, "block", "left").join(copies, "block", "left").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + extra)
+    out = out.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
     return out.withColumn("text_hash", F.xxhash64(F.col("given").cast("string"))).drop("given") if with_text else out
 
 
