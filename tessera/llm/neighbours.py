@@ -57,19 +57,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 256
     ``vec_id`` and ``score``, nearest first and ties by smaller id.
 
     All usable rows are indexed (see :func:`usable_vectors`; others take no part, nor
-    do vectors of another length than the pivots'). ``pivots`` of them are drawn as
+    do vectors of another length than the commonest). ``pivots`` of them are drawn as
     pivots. ``compared`` is the share of a block, ``8 * k`` rows at least, whose
     original vectors a query is compared with. Blocks hold about ``block_rows`` rows
     by a hash of the id, so copies of one vector spread out. A repeated id is one vector.
     """
     clean = vectors.where(usable_vectors(vectors, vector) & F.col(vec_id).isNotNull()).select(
         F.col(vec_id).alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("asks"))
-    drawn = [r["v"] for r in clean.orderBy(hash_key(seed, "id"), "id").limit(pivots).collect()]
-    schema = "query_id long, rank int, vec_id long, score double"
-    if not drawn:
-        return vectors.sparkSession.createDataFrame([], schema)
-    width = len(drawn[0])
-    points = np.array([v for v in drawn if len(v) == width])
+    commonest = clean.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    if commonest is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    clean = clean.where(F.size("v") == commonest["width"])
+    points = np.array([r["v"] for r in clean.orderBy(hash_key(seed, "id"), "id").limit(pivots).collect()])
     listed = min(listed, len(points))
 
     @F.arrow_udf("array<int>")
@@ -77,7 +76,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 256
         near = np.argsort(-(_matrix(rows, np.float64) @ points.T), axis=1, kind="stable")[:, :listed]
         return pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))
 
-    index = clean.where(F.size("v") == width).withColumn("near", pivot_list("v"))
+    index = clean.withColumn("near", pivot_list("v"))
     size = clean.agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("q")).first()
     blocks, parts = -(-size["n"] // block_rows), max(1, -(-size["q"] // block_rows))
     held = index.drop("asks").withColumn("block", hash_key(seed + 1, "id") % blocks).withColumn("part", _each(parts))
