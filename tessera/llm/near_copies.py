@@ -14,6 +14,7 @@ finds every pair that earlier links don't connect yet.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -198,12 +199,40 @@ def _sharing_rare(texts: DataFrame, group: DataFrame | None, size: int, percent:
     return found.distinct()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _marked(pairs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Keeps rows whose ``_id`` may be an end of some of ``pairs``, and all that are.
+
+    The ids set bits of a table by their hashes. It has eight bits an id, 2 ** 28 at most, so
+    nearly all other rows are dropped where they are read, before any shuffle.
+    """
+    width = min(28, max(16, (16 * pairs.count()).bit_length()))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("_id"))
+    slots = (ends.select(F.shiftrightunsigned(F.xxhash64("_id"), 64 - width).alias("bit"))
+             .groupBy(F.shiftright("bit", 6).alias("slot"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("mask")).toArrow())
+    table = np.zeros(1 << (width - 6), np.uint64)
+    table[slots["slot"].to_numpy()] = slots["mask"].to_numpy().view(np.uint64)
+    known = pairs.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def is_marked(hashes: pa.Array) -> pa.Array:
+        bit = hashes.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - width)
+        return pa.array((known.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1)
+
+    return lambda rows: rows.where(is_marked(F.xxhash64("_id")))
+
+
+def _whole_sets(texts: DataFrame, size: int) -> DataFrame:
+    """Each text's whole shingle set, as bytes."""
     @F.arrow_udf("binary")
     def whole(found: pa.Array) -> pa.Array:
         return pa.array([shingles(t.as_py(), size).tobytes() for t in found], pa.binary())
 
+    return texts.select("_id", whole("_text").alias("set"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole ``sets`` are similar enough."""
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
@@ -213,22 +242,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
-    ends = pairs.select(F.col("a").alias("_id")).unionByName(pairs.select(F.col("b").alias("_id"))).distinct()
-    sets = texts.join(ends, "_id").withColumn("set", whole("_text")).select("_id", "set")
-    return (pairs.join(sets.toDF("a", "_x"), "a").join(sets.toDF("b", "_y"), "b")
+    own = _marked(pairs)(sets)
+    return (pairs.join(own.toDF("a", "_x"), "a").join(own.toDF("b", "_y"), "b")
             .where(similar("_x", "_y")).select("a", "b"))
 
 
 def _linked(pairs: DataFrame, group: DataFrame | None, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """``group``, the components found so far, with those of ``pairs`` that are similar enough."""
+    """``group``, the components found so far, with those of ``pairs`` that are similar enough.
+
+    Texts are read once, for the sets of all documents in ``pairs``; the rounds use these."""
     open_ = stored(pairs, "candidates")
+    if open_.isEmpty():
+        return group
+    sets = stored(_whole_sets(_marked(open_)(texts), size), "whole-sets")
     picked = 1
     while not open_.isEmpty():
         likeliest = F.max_by(F.struct("a", "b"), F.struct("alike", F.xxhash64("a", "b"))).alias("p")
         best = open_.groupBy("a").agg(likeliest).unionByName(open_.groupBy(F.col("b").alias("a")).agg(likeliest))
         chosen = open_.select("a", "b") if picked > 3 else best.select("p.*").distinct()
         chosen = stored(chosen, "chosen")
-        found = stored(_confirmed(chosen, texts, size, percent), "confirmed")
+        found = stored(_confirmed(chosen, sets, percent), "confirmed")
         group = components(found if group is None else found.unionByName(group.toDF("a", "b")))
         rest = open_.join(chosen, ["a", "b"], "left_anti")
         for end in ("a", "b"):
@@ -258,7 +291,8 @@ def group_near_copies(docs: DataFrame, size: int = 4, percent: int = 80, forest:
     close = stored(_close(classes, forest), "close")
     likely = _weighed(close.where("a < b"), classes).where(F.col("alike") >= percent / 100 - 0.2)
     group = _linked(likely, None, texts, size, percent)
-    crowded = stored(texts.join(close.where("a = b").select(F.col("a").alias("_id")), "_id"), "crowded")
+    alone = close.where("a = b")
+    crowded = stored(_marked(alone)(texts).join(alone.select(F.col("a").alias("_id")), "_id"), "crowded")
     group = _linked(_weighed(_sharing_rare(crowded, group, size, percent), classes), group, texts, size, percent)
     found = classes.select("print", "node")
     if group is None:
