@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tessera.functions import random_int, utc_date
 from tessera.functions.geo import in_ellipse, in_rectangle
 from tessera.operators import choropleth, geofence, polygons, visits
+from tessera.operators.tiles import tile_counts
 from tessera.plans.inputs import table
-from tessera.session import fresh_path
+from tessera.sources.catalog import save_partitioned
+from tessera.session import fresh_database, fresh_path
 from tessera.sources.files import write_parquet
 from tessera.sources.geojson import (
     FEATURE_COLUMNS,
@@ -358,3 +360,27 @@ def choropleth_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(F.col("_f.id").alias("feature_id"), F.col("_f.properties.value").alias("value"),
                        F.col("_f.properties.class").alias("class"), F.col("_f.properties.color").alias("color"),
                        F.col("value").alias("line"))
+
+
+# -- heat map --------------------------------------------------------------------------
+
+def readings_heat_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and distinct series in every web-map tile from zoom 0 to 18, stored by zoom."""
+    db = fresh_database(spark, "tiles")
+    positions = table(spark, data_dir, "readings").select("reading_id", "series_id", "lat", "lon")
+    counts = tile_counts(positions.dropDuplicates(["reading_id"]))
+    stored = save_partitioned(counts, f"{db}.heat_tiles", ["zoom"], ["x", "y"], fmt="parquet", compression="snappy")
+    return stored.select("zoom", "x", "y", "readings", "series")
+
+
+READINGS_HEAT_TILES_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, series_id, (lon + 180) % 360 AS east, radians(greatest(least(lat, 86), -86)) AS p
+           FROM readings WHERE isfinite(lat) AND isfinite(lon)),
+     t AS (SELECT series_id, CAST(z AS INTEGER) AS zoom, power(2, z) AS side,
+                  floor(power(2, z) * (CASE WHEN east < 0 THEN (east + 360) % 360 ELSE east END) / 360) AS x,
+                  floor(power(2, z) * (1 - ln(tan(p) + 1 / cos(p)) / pi()) / 2) AS y
+           FROM r, range(0, 19) AS zooms(z))
+SELECT zoom, CAST(x AS BIGINT) AS x, CAST(greatest(least(y, side - 1), 0) AS BIGINT) AS y,
+       count(*) AS readings, count(DISTINCT series_id) AS series
+FROM t GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from tessera.operators import joins, relational, sampling
 from tessera.operators.ranking import with_position
 from tessera.operators.cleaning import clean_readings
 from tessera.operators.daily import daily_values
+from tessera.operators.outliers import far_values
 from tessera.plans.inputs import table
 from tessera.session import fresh_database
 from tessera.sources import catalog
@@ -393,6 +394,30 @@ FROM c LEFT JOIN d USING (series_id, date)
 """
 
 
+# -- outliers --------------------------------------------------------------------------
+
+def quarantine_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far from what their series normally reports, stored apart from all others.
+
+    The cleaned table holds every other distinct reading unchanged, those without a value too."""
+    db = fresh_database(spark, "outliers")
+    distinct = _readings(spark, data_dir).dropDuplicates(["reading_id"])
+    far = far_values(distinct.select("reading_id", "series_id", "ts", "value1"), "series_id", "value1")
+    far.write.saveAsTable(f"{db}.outliers")
+    outliers = spark.table(f"{db}.outliers")
+    distinct.join(outliers.select("reading_id"), "reading_id", "left_anti").write.saveAsTable(f"{db}.cleaned")
+    return outliers
+
+
+QUARANTINE_OUTLIERS_SQL = """
+WITH v AS (SELECT DISTINCT reading_id, series_id, ts, value1 FROM readings WHERE NOT isnan(value1)),
+     t AS (SELECT *, median(value1) OVER (PARTITION BY series_id) AS typical FROM v),
+     s AS (SELECT *, median(abs(value1 - typical)) OVER (PARTITION BY series_id) AS spread FROM t)
+SELECT reading_id, series_id, ts, value1, typical, spread FROM s
+WHERE 0.6745e0 * abs(value1 - typical) > 3.5e0 * spread
+"""
+
+
 # -- sketches --------------------------------------------------------------------------
 
 def approx_series_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

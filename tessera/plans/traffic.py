@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import keyed_uniform, month_number
 from tessera.operators.corrections import latest_per_key, merge_latest
+from tessera.operators.forecasts import seasonal_forecast
 from tessera.plans.inputs import table
 from tessera.session import fresh_database, fresh_name, fresh_path
 from tessera.sources import catalog
@@ -181,3 +182,14 @@ TRAFFIC_MONTHLY_TOTALS_SQL = f"""
 SELECT year, month_num, count(*) AS routes, sum(CASE WHEN passengers <> -1 THEN passengers END) AS passengers
 FROM ({CURRENT_TRAFFIC_SQL}) c GROUP BY year, month_num
 """
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route's expected passengers for the next twelve months, and for the last known
+    year from the figures before it."""
+    usable = current_traffic(_traffic(spark, data_dir)).where("passengers >= 0")
+    figures = usable.select("route", (12 * F.col("year") + F.col("month_num") - 1).alias("month"),
+                            F.col("passengers").alias("value"))
+    return seasonal_forecast(figures, "route").select(
+        "route", F.floor(F.col("month") / 12).alias("year"), (F.col("month") % 12 + 1).cast("int").alias("month_num"),
+        "is_check", "actual", "year_before", "forecast")

@@ -22,6 +22,7 @@ CASES = [
     (G.region_hit_counts, G.REGION_HIT_COUNTS_SQL),
     (G.region_daily_series, G.REGION_DAILY_SERIES_SQL),
     (G.region_visits, G.REGION_VISITS_SQL),
+    (G.readings_heat_tiles, G.READINGS_HEAT_TILES_SQL),
     (G.readings_per_area_map, G.READINGS_PER_AREA_MAP_SQL),
     (G.read_boundaries, G.READ_BOUNDARIES_SQL),
     (G.load_feature_collections, G.LOAD_FEATURE_COLLECTIONS_SQL),

@@ -32,6 +32,7 @@ CASES = [
     (R.join_series_summary_strategies, R.JOIN_SERIES_SUMMARY_STRATEGIES_SQL),
     (R.ingest_readings, R.INGEST_READINGS_SQL),
     (R.series_daily_values, R.SERIES_DAILY_VALUES_SQL),
+    (R.quarantine_outliers, R.QUARANTINE_OUTLIERS_SQL),
 ]
 
 
@@ -87,3 +88,11 @@ def test_clustered_join_adds_no_exchange(spark, sf001):
     plan = R.join_clustered_readings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert len(exchanges) == 2 and all("REPARTITION_BY_NUM" in line for line in exchanges)
+
+
+def test_far_values_of_small_groups(spark):
+    from tessera.operators.outliers import far_values
+    rows = [("a", v) for v in (1.0, 2.0, 3.0, 4.0, 100.0)] + [("b", 5.0)] * 3 + [("b", 5.1), ("c", None), ("d", float("nan"))]
+    far = far_values(spark.createDataFrame(rows, "g string, v double"), "g", "v")
+    assert sorted(map(tuple, far.collect())) == [("a", 100.0, 3.0, 1.0), ("b", 5.1, 5.0, 0.0)]
+    assert far_values(spark.createDataFrame([], "g string, v double"), "g", "v").count() == 0

@@ -77,3 +77,24 @@ def test_save_to_database_twice(spark, sf001):
     assert spark.table(f"{db}.specimens").count() == df.count()
     described = {r.info_name: r.info_value for r in spark.sql(f"DESCRIBE DATABASE {db}").collect()}
     assert loc.split(":")[-1] in described["Location"]
+
+
+def test_forecast_beats_the_year_before(spark, data_root):
+    rows = T.traffic_forecast(spark, f"{data_root}/sf0.1").collect()
+    assert len(rows) == 24 * len({r.route for r in rows}) and all(r.forecast is None or r.forecast >= 0 for r in rows)
+    known = [r for r in rows if r.is_check and None not in (r.actual, r.year_before, r.forecast)]
+    assert sum(abs(r.actual - r.forecast) for r in known) < sum(abs(r.actual - r.year_before) for r in known)
+
+
+def test_check_forecasts_ignore_the_last_year(spark):
+    from tessera.operators.forecasts import seasonal_forecast
+    figures = [(s, m, 100 * s + m % 12 + m // 12) for s in (1, 2) for m in range(48)] + [(3, 47, 7)]
+    changed = [(s, m, v * 9 if m > 35 else v) for s, m, v in figures]
+
+    def checks(rows):
+        found = seasonal_forecast(spark.createDataFrame(rows, "route long, month long, value long"), "route")
+        return sorted((r.route, r.month, r.forecast) for r in found.where("is_check").collect())
+
+    assert checks(figures) == checks(changed)
+    assert [f for s, _, f in checks(figures) if s == 3] == [None] * 12
+    assert seasonal_forecast(spark.createDataFrame([], "route long, month long, value long"), "route").count() == 0
