@@ -10,7 +10,7 @@ import pytest
 
 from tessera.functions.geo import in_ellipse, in_rectangle, local_xy, rotate_xy
 from tessera.operators import choropleth
-from tessera.operators.geofence import match_regions
+from tessera.operators.geofence import local_matches, match_regions
 from tessera.operators.polygons import points_in_features
 from tessera.plans import geo as G
 from tests.oracle import assert_same, duck
@@ -122,3 +122,20 @@ def test_points_in_holes_and_past_180(spark):
               (7, float("nan"), 1.0), (8, 15.0, 15.0), (9, -79.0, 169.0), (10, 6.0, -169.0)]
     found = points_in_features(spark.createDataFrame(points, "id long, lat double, lon double"), features, "id")
     assert sorted(map(tuple, found.collect())) == [(1, 1), (1, 9), (1, 10), (2, 4), (2, 5), (3, 2)]
+
+
+def _above_join(df) -> str:
+    """The planned steps that follow the last join."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Join", 1)[0]
+
+
+def test_matches_are_counted_without_an_exchange(spark, scratch):
+    points = spark.createDataFrame([(1, 7, 35.0, 139.0), (1, 7, 35.0, 139.0), (2, 7, 35.0, 139.0), (3, 8, 35.001, 139.0)],
+                                   "id long, series long, lat double, lon double")
+    spark.createDataFrame([(i, "rectangle", 35.0, 139.0, 0.0, 500.0, 500.0) for i in (1, 2)],
+                          "region_id long, shape string, lat0 double, lon0 double, theta_deg double, a double, b double"
+                          ).write.parquet(f"{scratch}/regions")
+    regions = spark.read.parquet(f"{scratch}/regions")
+    counts = local_matches(points, regions, "id", ("series",)).groupBy("area", "series", "region_id").count()
+    assert "Exchange" not in _above_join(counts)
+    assert sorted((r.series, r.region_id, r["count"]) for r in counts.collect()) == [(7, 1, 2), (7, 2, 2), (8, 1, 1), (8, 2, 1)]
