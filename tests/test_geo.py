@@ -139,3 +139,12 @@ def test_matches_are_counted_without_an_exchange(spark, scratch):
     counts = local_matches(points, regions, "id", ("series",)).groupBy("area", "series", "region_id").count()
     assert "Exchange" not in _above_join(counts)
     assert sorted((r.series, r.region_id, r["count"]) for r in counts.collect()) == [(7, 1, 2), (7, 2, 2), (8, 1, 1), (8, 2, 1)]
+
+
+def test_polygon_edges_are_not_broadcast(spark):
+    points = spark.createDataFrame([(1, 0.5, 0.5), (2, 5.0, 0.5)], "id long, lat double, lon double")
+    square = [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [0.0, 0.0]]]]
+    features = spark.createDataFrame([(9, square)], "feature_no long, coordinates array<array<array<array<double>>>>")
+    inside = points_in_features(points, features, "id")
+    assert "Broadcast" not in inside._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in inside.collect()] == [(9, 1)]
