@@ -5,9 +5,11 @@ are reproducible, and SVR beats a straight line on curved data."""
 from __future__ import annotations
 
 import math
+import pickle
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tessera.operators import models, svr, tuning
@@ -110,6 +112,25 @@ def test_svr_beats_line_on_curve(spark):
     assert np.allclose(th, th2)
 
 
+def test_svr_sends_only_coefficients_to_the_driver(spark, monkeypatch):
+    sent, collect = [], RDD.collect
+
+    def recorded(rdd):
+        found = collect(rdd)
+        sent.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", recorded)
+    rows = spark.range(10_000).select(F.array(F.sin("id")).alias("x"), F.cos("id").alias("y")).cache()
+    W, b, thetas = svr.fit_many(rows, "x", "y", [(1.0, 0.1), (10.0, 0.1)], gamma=1.0, d_in=1, components=64, rounds=1)
+    assert sent and max(sent) < 2 * (2 * 65 * 8)
+
+    x, y = np.sin(np.arange(10_000))[:, None], np.cos(np.arange(10_000))
+    Z = np.hstack([np.sqrt(2 / 64) * np.cos(x @ W.T + b), np.ones((10_000, 1))])
+    for c, theta in zip((1.0, 10.0), thetas):
+        alone = np.linalg.solve(np.diag(np.r_[np.ones(64), 1e-9]) + c * Z.T @ Z, c * Z.T @ y)
+        assert np.allclose(Z @ theta, Z @ alone, atol=1e-6)
+
 def test_out_of_fold_predictions_cover_every_row(planted):
     from tessera.operators.ranking import assign_folds
     folded = assign_folds(planted, 3, ["id"])
