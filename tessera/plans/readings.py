@@ -356,12 +356,13 @@ def ingest_into(raw: DataFrame, name: str, buckets: int = 10) -> DataFrame:
     """Drop repeated deliveries, clean values, and overwrite ``name`` as a
     managed zlib ORC table in ``buckets`` buckets on series_id sorted by ts.
 
-    Copies of a reading are identical, so they share series_id: after the one
-    shuffle into buckets, deduplicating on (series_id, reading_id) needs no
-    second exchange.
+    A task takes one stretch of time of a bucket, or of a few small ones. So the
+    files of a bucket follow each other in time, and neither a bucket nor a long
+    series has to fit into one task.
     """
-    bucketed = raw.repartition(buckets, "series_id").dropDuplicates(["series_id", "reading_id"])
-    return catalog.save_bucketed(clean_readings(bucketed), name, buckets, ["series_id"], ["ts"],
+    distinct = clean_readings(raw.dropDuplicates(["series_id", "reading_id"]))
+    laid = distinct.repartitionByRange(F.pmod(F.hash("series_id"), F.lit(buckets)), "ts")
+    return catalog.save_bucketed(laid, name, buckets, ["series_id"], ["ts"],
                                  fmt="orc", compression="zlib", mode="overwrite", partitioned=True)
 
 

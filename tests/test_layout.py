@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from tessera.plans import readings as R
+from tessera.session import fresh_database
 from tessera.sources.catalog import bucket_spec
 
 
@@ -65,3 +66,22 @@ def test_ingest_rerun_does_not_double(spark, sf001):
     again = R.ingest_into(raw, f"{db}.readings").count()
     assert first == again == raw.select("reading_id").distinct().count()
     assert R.ingest_into(raw, f"{db}.readings").where(F.isnan("value1")).count() == 0
+
+
+def test_long_series_is_written_in_stretches_of_time(spark):
+    """Readings made up for the test, all of one series."""
+    rows = spark.range(4000).select(
+        F.col("id").alias("reading_id"), F.lit(5).cast("long").alias("series_id"),
+        F.timestamp_seconds(F.col("id") * 7919 % 4001).alias("ts"), F.timestamp_seconds("id").alias("received_at"),
+        F.lit("temp").alias("sensor"), F.lit(1.0).alias("value1"), F.lit(2.0).alias("value2"), F.lit(3.0).alias("lat"),
+        F.lit(4.0).alias("lon"), F.lit(None).cast("string").alias("note"))
+    name = f"{fresh_database(spark, 'stretches')}.readings"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert R.ingest_into(rows.unionByName(rows), name).count() == 4000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(glob.glob(os.path.join(_location(spark, name), "*.orc")))
+    assert len(files) == 8
+    stored = [r.ts for f in files for r in spark.read.orc(f).select("ts").collect()]
+    assert stored == sorted(stored)
