@@ -29,8 +29,9 @@ from tessera.operators.ranking import with_position
 
 FAN_OUT = 16
 DIGEST_CHARS = 64
-#: Leaves proved together. Their proofs have to fit into a task's memory: about 5 kB each.
-BLOCK_LEAVES = 8192
+#: Leaves proved together. A task holds their proofs several times over: as text, as a column and
+#: on its way to the next step. Each is about 5 kB.
+BLOCK_LEAVES = 1024
 #: The tree over the groups, whose leaves are the groups' last nodes.
 TOP = -1
 
@@ -195,8 +196,9 @@ def fold(digest: str, proof: str, place: int, size: int, tree: int, trees: int)
 @F.arrow_udf(StringType())
 def _folded(digest: pa.Array, proof: pa.Array, place: pa.Array, size: pa.Array, tree: pa.Array,
             trees: pa.Array) -> pa.Array:
-    columns = (c.to_pylist() for c in (digest, proof, place, size, tree, trees))
-    return pa.array([fold(*row) for row in zip(*columns)], pa.string())
+    # Row by row, as the proofs of a whole batch take many times the room of its other columns.
+    rows = zip(digest, proof, place, size, tree, trees)
+    return pa.array([fold(*(value.as_py() for value in row)) for row in rows], pa.string())
 
 
 def folded_root(digest: Column | str) -> Column:

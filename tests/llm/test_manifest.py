@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.manifest import build_manifest, folded_root, prove, record_digest
+from tessera.llm.manifest import BLOCK_LEAVES, build_manifest, climb, folded_root, missing_nodes, prove, record_digest
 
 SCHEMA = "doc_id long, source string, text string, size string"
 
@@ -83,3 +85,13 @@ def test_one_record_and_none(spark):
     row = prove(build_manifest(one, "source", "doc_id")).first()
     assert row.proof == "" and row.root == row.subroot == row.leaf
     assert prove(build_manifest(one.where("false"), "source", "doc_id")).collect() == []
+
+
+def test_a_block_of_proofs_is_small_in_a_large_tree():
+    size, places = 1_000_000, np.arange(500_000, 500_000 + BLOCK_LEAVES)
+    fetched = {(level, n): "0" * 64 for level, nodes in missing_nodes(places, size) for n in nodes.tolist()}
+    tracemalloc.start()
+    climb(dict.fromkeys(places.tolist(), "1" * 64), fetched, size)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
