@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -221,6 +223,31 @@ def test_language_score_beats_word_frequencies(spark):
     assert len({tuple(r) for r in got if r.doc_id == 10}) == 1
 
 
+def test_language_score_follows_the_order_of_words(spark):
+    """Made-up texts that walk through the alphabet of words in steps; held-out ones also come shuffled."""
+    rng, rows = random.Random(4), []
+    for i in range(600):
+        at, words = rng.randrange(200), []
+        for _ in range(100):
+            words.append(f"w{at}")
+            at = (at * 7 + rng.choice((1, 2))) % 200
+        rows.append((i, " ".join(words), i >= 40))
+        if i < 40:
+            rows.append((1000 + i, " ".join(rng.sample(words, 100)), False))
+    rows.append((None, "w1 neverseen", False))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3)
+    got = {r.doc_id: r for r in score_texts(docs, F.col("learn")).collect()}
+    assert all(got[i].score > got[1000 + i].score + 50 for i in range(40))
+    assert all(got[i].base_score == pytest.approx(got[1000 + i].base_score) for i in range(40))
+    counts = Counter(w for _, t, learn in rows if learn for w in [*t.split(), ""])
+    total = sum(counts.values())
+    for i, t, _ in rows:
+        tokens = [*t.split(), ""]
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens)
+        assert got[i].base_score == pytest.approx(base)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(tokens), sum(w in counts for w in tokens), total)
+
+
 def test_licence_lines(spark):
     rows = [(1, "A text.\nReleased under the MIT License.\nMore."), (2, None), (3, "He has a driving license."),
             (4, "This work is licensed under the GNU General Public License, version 2.")]
